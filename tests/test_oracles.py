@@ -13,7 +13,7 @@ ORDERED = {"latest_trades", "latest_minutes", "top_trades_report", "trades_per_s
 
 
 @pytest.mark.parametrize("name", NAMES)
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, name, scale):
     folder = f"{data_root}/{scale}"
     df = getattr(jobs, name)(spark, folder)
