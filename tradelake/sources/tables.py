@@ -23,13 +23,15 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", merge_schem
     return reader.load(path)
 
 
+def _location(path: str) -> str:
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path.rstrip("/")
+
+
 def _reads_from(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/")
-    for f in df.inputFiles():
-        f = f.removeprefix("file:")
-        if f == target or f.startswith(target + "/"):
-            return True
-    return False
+    target = _location(path)
+    return any(f == target or f.startswith(target + "/") for f in map(_location, df.inputFiles()))
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
@@ -38,7 +40,7 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by
     A plan that reads the folder it overwrites would delete its own input
     before reading it, so that is refused.
     """
-    if _reads_from(df, path.removeprefix("file:")):
+    if _reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path} while the same plan reads it; write elsewhere")
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
