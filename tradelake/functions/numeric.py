@@ -57,3 +57,38 @@ def exact_avg(c: Column | str, scale: int) -> Column:
     dec = x.try_cast(f"decimal({MONEY_PRECISION},{scale})")
     unrepresentable = F.count_if(x.isNotNull() & dec.isNull()) > 0
     return F.when(unrepresentable, F.avg(x)).otherwise(F.avg(dec).cast("double"))
+
+
+def exact_sum_parts(c: Column | str, scale: int, name: str) -> list[Column]:
+    """Aggregates: the mergeable parts of ``exact_sum`` as columns ``<name>_dec/_dbl/_bad/_n``.
+
+    Partial results kept in a table or an intermediate aggregate can be
+    combined again with ``merge_sum_parts`` and turned into the value with
+    ``sum_parts_value``; the result equals ``exact_sum`` over all rows.
+    """
+    x = _col(c)
+    dec = x.try_cast(f"decimal({MONEY_PRECISION},{scale})")
+    return [
+        F.try_sum(dec).alias(f"{name}_dec"),
+        F.sum(x).alias(f"{name}_dbl"),
+        F.count_if(x.isNotNull() & dec.isNull()).alias(f"{name}_bad"),
+        F.count(x).alias(f"{name}_n"),
+    ]
+
+
+def merge_sum_parts(name: str) -> list[Column]:
+    """Aggregates: combine parts made by ``exact_sum_parts`` over coarser groups."""
+    dec, n = F.col(f"{name}_dec"), F.col(f"{name}_n")
+    return [
+        F.try_sum(dec).alias(f"{name}_dec"),
+        F.sum(f"{name}_dbl").alias(f"{name}_dbl"),
+        (F.sum(f"{name}_bad") + F.count_if(dec.isNull() & (n > 0))).alias(f"{name}_bad"),
+        F.sum(n).alias(f"{name}_n"),
+    ]
+
+
+def sum_parts_value(name: str) -> Column:
+    """The double value of combined sum parts, as ``exact_sum`` would give it."""
+    dec, n = F.col(f"{name}_dec"), F.col(f"{name}_n")
+    fallback = (F.col(f"{name}_bad") > 0) | (dec.isNull() & (n > 0))
+    return F.when(fallback, F.col(f"{name}_dbl")).otherwise(dec.cast("double"))

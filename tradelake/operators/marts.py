@@ -7,11 +7,20 @@ that two-stage rounding is part of what the marts report.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.numeric import exact_avg, exact_sum, round_half_up
-from tradelake.functions.time import utc_hour
+from tradelake.functions.numeric import (
+    exact_avg,
+    exact_sum,
+    merge_sum_parts,
+    round_half_up,
+    safe_divide,
+    sum_parts_value,
+)
+from tradelake.functions.time import run_time, utc_hour
 
 
 def stg_trades(silver: DataFrame) -> DataFrame:
@@ -89,6 +98,40 @@ def symbol_summary(stg_metrics: DataFrame, span: DataFrame) -> DataFrame:
     )
 
 
+def symbol_summary_from_rollup(rollup: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """The symbol summary mart finished in one aggregation over ``metrics.minute_rollup``.
+
+    Equal to ``symbol_summary`` of the staged metrics and revenue span, but
+    without the join: each minute's notional is rounded to 2 places as staging
+    does, then summed per symbol next to the symbol's other measures. The NULL
+    symbol keeps NULL revenue columns, as the join on equal symbols leaves it.
+    """
+    minute_revenue = round_half_up(sum_parts_value("notional"), 2)
+    merged = rollup.withColumn("_minute_revenue", minute_revenue).groupBy("symbol").agg(
+        F.sum("trade_count").alias("trade_count"),
+        *merge_sum_parts("notional"),
+        *merge_sum_parts("qty"),
+        F.sum("buy_count").alias("buy_count"),
+        F.sum("sell_count").alias("sell_count"),
+        exact_sum("_minute_revenue", 2).alias("_revenue"),
+        F.min("minute").alias("_first"),
+        F.max("minute").alias("_last"),
+    )
+    known = F.col("symbol").isNotNull()
+    return merged.select(
+        "symbol",
+        "trade_count",
+        round_half_up(safe_divide(sum_parts_value("notional"), sum_parts_value("qty")), 2).alias("vwap"),
+        "buy_count",
+        "sell_count",
+        round_half_up(safe_divide(F.col("buy_count"), F.col("sell_count")), 4).alias("buy_sell_ratio"),
+        F.when(known, round_half_up("_revenue", 2)).alias("total_revenue"),
+        F.when(known, F.col("_first")).alias("first_minute"),
+        F.when(known, F.col("_last")).alias("last_minute"),
+        run_time(now).alias("gold_processed_at"),
+    )
+
+
 def hourly_volume(stg_revenue: DataFrame) -> DataFrame:
     """Reporting mart: per symbol and UTC hour, summed notional, trade count and mean per active minute.
 

@@ -14,7 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.numeric import TRADE_SCALE, exact_sum, safe_divide
+from tradelake.functions.numeric import (
+    TRADE_SCALE,
+    exact_sum,
+    exact_sum_parts,
+    merge_sum_parts,
+    safe_divide,
+    sum_parts_value,
+)
 from tradelake.functions.time import run_time, utc_minute
 
 TOP_TRADES = 100
@@ -58,21 +65,63 @@ def buy_sell_ratio() -> Column:
     return safe_divide(F.col("buy_count"), F.col("sell_count"))
 
 
+def minute_rollup(trades: DataFrame) -> DataFrame:
+    """Per symbol and UTC minute: mergeable partial measures of the trades.
+
+    Both revenue per minute and the per-symbol metrics can be finished from
+    it, so a plan that needs both scans and shuffles the trades once (Spark
+    reuses the identical exchange).
+    """
+    return trades.groupBy("symbol", utc_minute("event_ts").alias("minute")).agg(
+        F.count(F.lit(1)).alias("trade_count"),
+        *exact_sum_parts(notional(), TRADE_SCALE, "notional"),
+        *exact_sum_parts(F.col("qty"), TRADE_SCALE, "qty"),
+        *side_counts(),
+    )
+
+
+def revenue_from_rollup(rollup: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Revenue per minute finished from ``minute_rollup``."""
+    return rollup.select(
+        "symbol",
+        "minute",
+        sum_parts_value("notional").alias("notional_volume"),
+        "trade_count",
+        sum_parts_value("qty").alias("total_qty"),
+        run_time(now).alias("gold_processed_at"),
+    )
+
+
+def symbol_metrics_from_rollup(rollup: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Symbol metrics finished from ``minute_rollup``, equal to ``symbol_metrics`` of the trades."""
+    merged = rollup.groupBy("symbol").agg(
+        F.sum("trade_count").alias("trade_count"),
+        *merge_sum_parts("notional"),
+        *merge_sum_parts("qty"),
+        F.sum("buy_count").alias("buy_count"),
+        F.sum("sell_count").alias("sell_count"),
+    )
+    n, q = sum_parts_value("notional"), sum_parts_value("qty")
+    return merged.select(
+        "symbol",
+        "trade_count",
+        n.alias("notional_volume"),
+        q.alias("total_qty"),
+        safe_divide(n, q).alias("vwap"),
+        "buy_count",
+        "sell_count",
+        buy_sell_ratio().alias("buy_sell_ratio"),
+        run_time(now).alias("gold_processed_at"),
+    )
+
+
 def revenue_per_minute(trades: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Per symbol and UTC minute of ``event_ts``: summed notional, row count and summed quantity.
 
     NULL symbols and NULL times form their own groups; minutes without trades
     have no row.
     """
-    return (
-        trades.groupBy("symbol", utc_minute("event_ts").alias("minute"))
-        .agg(
-            notional_sum().alias("notional_volume"),
-            F.count(F.lit(1)).alias("trade_count"),
-            qty_sum().alias("total_qty"),
-        )
-        .withColumn("gold_processed_at", run_time(now))
-    )
+    return revenue_from_rollup(minute_rollup(trades), now)
 
 
 def _symbol_measures(trades: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

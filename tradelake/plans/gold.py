@@ -15,9 +15,10 @@ GOLD_TABLES = ("revenue_per_minute", "symbol_metrics", "top_trades")
 
 def gold_frames(silver: DataFrame, now: dt.datetime | None = None) -> dict[str, DataFrame]:
     """The three aggregate tables as lazy DataFrames over one cleaned-trades input."""
+    rollup = metrics.minute_rollup(silver)
     return {
-        "revenue_per_minute": metrics.revenue_per_minute(silver, now),
-        "symbol_metrics": metrics.symbol_metrics(silver, now),
+        "revenue_per_minute": metrics.revenue_from_rollup(rollup, now),
+        "symbol_metrics": metrics.symbol_metrics_from_rollup(rollup, now),
         "top_trades": metrics.top_trades(silver, now),
     }
 

@@ -122,10 +122,8 @@ def messages_to_silver_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_of_trades(trades: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """The symbol summary mart computed from cleaned trades in one lazy plan."""
-    stg_rev = marts.stg_revenue_per_minute(metrics.revenue_per_minute(trades, now))
-    stg_met = marts.stg_symbol_metrics(metrics.symbol_metrics(trades, now))
-    return marts.symbol_summary(stg_met, marts.revenue_span(stg_rev))
+    """The symbol summary mart computed from cleaned trades in one lazy plan: one scan, no join."""
+    return marts.symbol_summary_from_rollup(metrics.minute_rollup(trades), now)
 
 
 def messages_to_symbol_summary(spark: SparkSession, folder: str) -> DataFrame:
