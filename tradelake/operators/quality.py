@@ -94,27 +94,44 @@ def accepted_value_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def _failures(df: DataFrame, column: str, rule: str, values) -> DataFrame:
-    if rule == "unique":
-        return check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
-    if rule == "not_null":
-        return check_not_null(df, column).select(F.col("null_rows").alias("failures"))
-    if rule == "accepted_values":
-        return check_accepted_values(df, column, values).agg(F.count(F.lit(1)).alias("failures"))
-    if rule == "min_rows":
-        return check_min_rows(df).select(F.when(F.col("passed"), 0).otherwise(1).cast("bigint").alias("failures"))
-    raise ValueError(f"unknown rule {rule}")
+def _table_failures(df: DataFrame, table: str, rules) -> DataFrame:
+    """Failure counts of all rules on one table: one aggregation, plus a group-by per unique rule."""
+    single = []
+    for column, rule, values in rules:
+        if rule == "not_null":
+            single.append((column, rule, F.count_if(F.col(column).isNull())))
+        elif rule == "accepted_values":
+            c = F.col(column)
+            single.append((column, rule, F.count_distinct(F.when(~c.isin(*values), c))))
+        elif rule == "min_rows":
+            single.append((column, rule, F.when(F.count(F.lit(1)) == 0, 1).otherwise(0)))
+        elif rule != "unique":
+            raise ValueError(f"unknown rule {rule}")
+    parts = []
+    if single:
+        counts = df.agg(*[expr.cast("bigint").alias(f"_{i}") for i, (_, _, expr) in enumerate(single)])
+        stacked = F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule"), F.col(f"_{i}").alias("failures"))
+            for i, (c, r, _) in enumerate(single)
+        ]))
+        parts.append(counts.select(stacked))
+    for column, rule, _ in rules:
+        if rule == "unique":
+            repeated = check_unique(df, column).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+            parts.append(repeated.select(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "failures"))
+    return _union(parts).select(F.lit(table).alias("table_name"), "column_name", "rule", "failures")
 
 
 def quality_report(tables: dict[str, DataFrame], rules=RULES) -> DataFrame:
-    """One row per rule: ``table_name, column_name, rule, failures, passed``."""
-    parts = [
-        _failures(tables[t], c, rule, values).select(
-            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(rule).alias("rule"),
-            F.col("failures").cast("bigint").alias("failures"),
-        )
-        for t, c, rule, values in rules
-    ]
+    """One row per rule: ``table_name, column_name, rule, failures, passed``.
+
+    Rules on the same table share one aggregation pass; each uniqueness rule
+    adds the group-by on its column that it cannot do without.
+    """
+    by_table: dict[str, list] = {}
+    for t, c, rule, values in rules:
+        by_table.setdefault(t, []).append((c, rule, values))
+    parts = [_table_failures(tables[t], t, table_rules) for t, table_rules in by_table.items()]
     return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradelake.operators import clean, ingest, marts, metrics, quality, reports
 from tradelake.plans import gold as gold_plan
 from tradelake.plans import marts as mart_plan
-from tradelake.session import scratch_path
+from tradelake.session import scratch_path, scratch_root
 from tradelake.sources import tables
 
 
@@ -270,14 +270,21 @@ def trade_id_symbol_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tested_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The staging models and marts the data tests run on, computed from the cleaned table."""
+    """The staging models and marts the data tests run on, computed from the cleaned table.
+
+    The per-symbol tables hold one row per symbol; they are computed once and
+    checkpointed, so the several rules on them do not each rescan the trades.
+    """
+    scratch_root(spark)
     silver = _silver(spark, folder)
-    stg = {
+    rollup = metrics.minute_rollup(silver)
+    return {
         "stg_trades": marts.stg_trades(silver),
-        "stg_revenue_per_minute": marts.stg_revenue_per_minute(metrics.revenue_per_minute(silver)),
-        "stg_symbol_metrics": marts.stg_symbol_metrics(metrics.symbol_metrics(silver)),
+        "stg_revenue_per_minute": marts.stg_revenue_per_minute(metrics.revenue_from_rollup(rollup)),
+        "stg_symbol_metrics": marts.stg_symbol_metrics(metrics.symbol_metrics(silver)).checkpoint(),
+        "symbol_summary": marts.symbol_summary_from_rollup(rollup).checkpoint(),
+        "hourly_volume": marts.hourly_volume(marts.stg_revenue_per_minute(metrics.revenue_from_rollup(rollup))),
     }
-    return {**stg, **mart_plan.mart_frames(stg)}
 
 
 def unique_key_checks(spark: SparkSession, folder: str) -> DataFrame:
