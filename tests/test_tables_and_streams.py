@@ -107,3 +107,21 @@ def test_revenue_overwrite_round_trip(spark):
     tables.overwrite_table(silver, path)
     tables.overwrite_table(metrics.revenue_per_minute(silver), path)
     assert spark.read.parquet(path).columns[:3] == ["symbol", "minute", "notional_volume"]
+
+
+def test_materialize_views_and_tables(spark):
+    df = spark.createDataFrame([(1, "a")], "id int, name string")
+    assert tables.materialize(df, "tmp_model_view", "view").count() == 1
+    assert spark.table("tmp_model_view").columns == ["id", "name"]
+    path = scratch_path(spark, "model")
+    assert tables.materialize(df, "tmp_model_table", "table", path=path).collect() == df.collect()
+    with pytest.raises(ValueError):
+        tables.materialize(df, "x", "index")
+
+
+def test_ordered_report_and_skip_if_empty(spark):
+    from tradelake.operators import quality, reports
+
+    df = spark.createDataFrame([("B", T0), (None, T0), ("A", None)], "symbol string, hour timestamp")
+    assert [r.symbol for r in reports.ordered_report(df, "hourly_volume").collect()] == [None, "B", "A"]
+    assert quality.skip_if_empty(df.limit(0), "test") and not quality.skip_if_empty(df, "test")

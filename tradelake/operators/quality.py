@@ -6,6 +6,7 @@ turns every rule into one row with a failure count.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tradelake.schemas import ACCEPTED_SIDES, ACCEPTED_SYMBOLS
 
+log = logging.getLogger(__name__)
+
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Non-NULL values that occur in more than one row, with their ``occurrences``."""
@@ -41,6 +44,14 @@ def check_min_rows(df: DataFrame, n: int = 1) -> DataFrame:
     return counted.withColumn("passed", F.col("row_count") >= n)
 
 
+def skip_if_empty(df: DataFrame, job: str) -> bool:
+    """True when ``df`` has no rows, so that ``job`` should write nothing; reads at most one row."""
+    empty = df.isEmpty()
+    if empty:
+        log.info("%s: no input rows, nothing written", job)
+    return empty
+
+
 # The project's data tests: (table, column, rule, accepted values).
 RULES = (
     ("stg_trades", "trade_id", "unique", None),

@@ -45,6 +45,21 @@ def trades_per_symbol(trades: DataFrame) -> DataFrame:
     return trades.groupBy("symbol").count().orderBy(F.col("symbol").asc_nulls_first())
 
 
+# Report orders of the stored tables: (column, descending), NULLs first ascending and last descending.
+REPORT_ORDERS = {
+    "revenue_per_minute": [("minute", False), ("symbol", False)],
+    "symbol_metrics": [("symbol", False)],
+    "trades_per_symbol": [("symbol", False)],
+    "hourly_volume": [("hour", True), ("symbol", False)],
+}
+
+
+def ordered_report(df: DataFrame, table: str) -> DataFrame:
+    """A stored table in its report order; aggregates are stored unordered and sorted on read."""
+    keys = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in REPORT_ORDERS[table]]
+    return df.orderBy(*keys)
+
+
 def ranked(df: DataFrame, order: Sequence[Column], n: int | None, rank_type: str = "int") -> DataFrame:
     """Rows in ``order`` with a 1-based ``rank`` column first; only the first ``n`` when given.
 

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.operators import metrics
+from tradelake.operators.quality import skip_if_empty
 from tradelake.sources.tables import overwrite_table, record_commit
 
 GOLD_TABLES = ("revenue_per_minute", "symbol_metrics", "top_trades")
 
 
-def gold_frames(silver: DataFrame, now: dt.datetime | None = None) -> dict[str, DataFrame]:
+def gold_frames(silver: DataFrame, now: dt.datetime | None = None, rollup: DataFrame | None = None) -> dict[str, DataFrame]:
     """The three aggregate tables as lazy DataFrames over one cleaned-trades input."""
-    rollup = metrics.minute_rollup(silver)
+    rollup = metrics.minute_rollup(silver) if rollup is None else rollup
     return {
         "revenue_per_minute": metrics.revenue_from_rollup(rollup, now),
         "symbol_metrics": metrics.symbol_metrics_from_rollup(rollup, now),
@@ -31,18 +33,25 @@ def build_gold(silver: DataFrame, base: str, history: str | None = None, now: dt
     other, all stamped with one run time; no write spans tables atomically.
     """
     spark = silver.sparkSession
-    if silver.isEmpty():
+    if skip_if_empty(silver, "gold build"):
         return spark.createDataFrame([], "table_name string, row_count bigint")
     stamp = now or dt.datetime.now(dt.timezone.utc)
+    # The per-minute rollup feeds two of the tables; keeping it spares a second
+    # scan of the trades, and a lost cached block is simply recomputed.
+    rollup = metrics.minute_rollup(silver).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
-    for name, df in gold_frames(silver, stamp).items():
-        path = f"{base}/{name}"
-        overwrite_table(df, path)
-        n = spark.read.parquet(path).count()
-        counts.append((name, n))
-        if history:
-            record_commit(spark, history, f"gold_{name}", "CREATE OR REPLACE TABLE AS SELECT", {"mode": "Overwrite"},
-                          {"numOutputRows": n})
+    try:
+        frames = gold_frames(silver, stamp, rollup)
+        for name, df in frames.items():
+            path = f"{base}/{name}"
+            overwrite_table(df, path)
+            n = spark.read.parquet(path).count()
+            counts.append((name, n))
+            if history:
+                record_commit(spark, history, f"gold_{name}", "CREATE OR REPLACE TABLE AS SELECT",
+                              {"mode": "Overwrite"}, {"numOutputRows": n})
+    finally:
+        rollup.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint").withColumn(
         "row_count", F.col("row_count").cast("bigint")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import marts, quality
-from tradelake.sources.tables import overwrite_table, record_commit
+from tradelake.sources.tables import materialize, record_commit
 
 REPORT_SCHEMA = "table_name string, column_name string, rule string, failures bigint, passed boolean"
 
@@ -22,9 +22,7 @@ def staging_views(spark: SparkSession, silver: DataFrame, revenue: DataFrame, me
         "stg_revenue_per_minute": marts.stg_revenue_per_minute(revenue),
         "stg_symbol_metrics": marts.stg_symbol_metrics(metrics),
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return {name: spark.table(name) for name in views}
+    return {name: materialize(df, name, "view") for name, df in views.items()}
 
 
 def mart_frames(stg: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -55,9 +53,7 @@ def refresh_marts(
     stg = staging_views(spark, silver, revenue, metrics)
     stored = {}
     for name, df in mart_frames(stg).items():
-        path = f"{base}/{name}"
-        overwrite_table(df, path)
-        stored[name] = spark.read.parquet(path)
+        stored[name] = materialize(df, name, "table", path=f"{base}/{name}")
         if history:
             record_commit(spark, history, f"mart_{name}", "CREATE OR REPLACE TABLE AS SELECT", {"mode": "Overwrite"})
     report = quality.quality_report({**stg, **stored}).collect()

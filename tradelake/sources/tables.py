@@ -108,3 +108,36 @@ def record_commit(
         None,
     )
     spark.createDataFrame([row], COMMIT).write.mode("append").parquet(history_path)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a model: ``view`` as a temporary view, ``table`` as a stored table.
+
+    A table is written to ``path`` when given, else saved in the session catalog
+    under ``name``; either way the stored rows are returned.
+    """
+    spark = df.sparkSession
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    if kind != "table":
+        raise ValueError(f"kind must be view or table, not {kind}")
+    if path:
+        overwrite_table(df, path)
+        return spark.read.parquet(path)
+    df.write.mode("overwrite").saveAsTable(name)
+    return spark.table(name)
+
+
+def merge_into_table(source: DataFrame, table_name: str, keys=("trade_id",)) -> None:
+    """Upsert ``source`` into a catalog table that supports row-level operations.
+
+    A match on ``keys`` replaces the whole row, other rows are inserted and
+    nothing is deleted. It needs a table format with MERGE support (such as
+    Delta or Iceberg); plain Parquet folders use ``operators.clean.upsert``.
+    """
+    cond = None
+    for k in keys:
+        c = F.col(f"{table_name}.{k}") == source[k]
+        cond = c if cond is None else cond & c
+    source.mergeInto(table_name, cond).whenMatched().updateAll().whenNotMatched().insertAll().merge()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.operators.ingest import decode_messages, parse_envelopes
-from tradelake.streaming.sources import trigger_args
+from tradelake.streaming.sources import append_stream
 
 BRONZE_TRIGGER = "10 seconds"
 
@@ -23,11 +23,4 @@ def bronze_stream(
     sink commits each micro-batch once through its log, and the checkpoint
     lets a restart resume after the last committed offsets.
     """
-    bronze = parse_envelopes(decode_messages(messages))
-    return (
-        bronze.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_args(trigger))
-        .start(path)
-    )
+    return append_stream(parse_envelopes(decode_messages(messages)), path, checkpoint, trigger)
