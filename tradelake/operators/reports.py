@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.functions.time import utc_hour
 from tradelake.operators.clean import conform_trades, drop_malformed, explode_trades
 
 WATERMARK_DELAY_SECONDS = 120
@@ -147,3 +148,46 @@ def trade_id_symbol_conflicts(bronze: DataFrame, silver: DataFrame) -> DataFrame
         .agg(F.array_sort(F.collect_set("symbol")).alias("symbols"), F.count(F.lit(1)).alias("rows"))
         .where(F.size("symbols") >= 2)
     )
+
+
+def broker_lag_by_hour(trades: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Per symbol and UTC hour of event time: how late trades reach the broker.
+
+    ``trade_count`` counts trades with an event time; ``late_count`` those
+    more than ``delay_seconds`` late, which a watermark of that delay could
+    drop; ``mean_lag_seconds`` and ``max_lag_seconds`` describe broker time
+    minus event time. It tells whether the watermark delay fits the feed.
+    """
+    lag = (F.unix_micros("kafka_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
+    return (
+        trades.where(F.col("event_ts").isNotNull())
+        .withColumn("_lag", lag)
+        .groupBy("symbol", utc_hour("event_ts").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("trade_count"),
+            F.count_if(F.col("_lag") > delay_seconds).alias("late_count"),
+            (F.sum(F.unix_micros("kafka_ts") - F.unix_micros("event_ts")) / F.count(F.lit(1)) / F.lit(1_000_000.0)).alias("mean_lag_seconds"),
+            F.max("_lag").alias("max_lag_seconds"),
+        )
+    )
+
+
+def repeated_messages(messages: DataFrame) -> DataFrame:
+    """Broker messages whose exact bytes were published more than once.
+
+    One row per repeated payload: its text, the number of copies, and the
+    first and last broker time. Copies are harmless to the cleaned table,
+    which keeps one row per trade, but a rising count points at a producer
+    replaying its feed. Partial counts are merged before the shuffle, so one
+    payload repeated very often costs no more than a rare one.
+    """
+    return (
+        messages.groupBy("value")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        .where(F.col("copies") > 1)
+        .select(F.col("value").cast("string").alias("json_str"), "copies", "first_seen", "last_seen")
+    )

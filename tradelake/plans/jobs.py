@@ -266,6 +266,16 @@ def trade_id_symbol_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trade_id_symbol_conflicts(_bronze(spark, folder), _silver(spark, folder))
 
 
+def broker_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker lag of the cleaned trades per symbol and hour."""
+    return reports.broker_lag_by_hour(_silver(spark, folder))
+
+
+def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker messages published more than once."""
+    return reports.repeated_messages(table(spark, folder, "trade_messages"))
+
+
 # ---- data tests -------------------------------------------------------------
 
 
