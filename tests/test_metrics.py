@@ -113,3 +113,16 @@ def test_results_ignore_partitioning_and_counts_roll_up(spark, rows, parts):
     for r in hourly.collect():
         per_hour[r.symbol] = per_hour.get(r.symbol, 0) + r.hourly_trade_count
     assert per_hour == per_symbol
+
+
+@settings(max_examples=4, deadline=None)
+@given(values=st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=20)), min_size=0, max_size=60),
+       parts=st.integers(min_value=1, max_value=6))
+def test_global_rank_numbers_rows_like_one_sorted_list(spark, values, parts):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v int, id int")
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    got = [(r.rank, r.v, r.id) for r in reports.global_rank(df, order, partitions=parts).orderBy("rank").collect()]
+    expected = sorted(((v, i) for i, v in enumerate(values)), key=lambda t: (t[0] is None, -(t[0] or 0), t[1]))
+    assert got == [(k + 1, v, i) for k, (v, i) in enumerate(expected)]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.time import utc_hour
+from tradelake.session import scratch_root
 from tradelake.operators.clean import conform_trades, drop_malformed, explode_trades
 
 WATERMARK_DELAY_SECONDS = 120
@@ -61,14 +62,40 @@ def ordered_report(df: DataFrame, table: str) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def ranked(df: DataFrame, order: Sequence[Column], n: int | None, rank_type: str = "int") -> DataFrame:
-    """Rows in ``order`` with a 1-based ``rank`` column first; only the first ``n`` when given.
+def global_rank(df: DataFrame, order: Sequence[Column], rank_type: str = "bigint", partitions: int | None = None) -> DataFrame:
+    """All rows in ``order`` with a 1-based ``rank`` first, numbered without funnelling them into one task.
 
-    With ``n`` Spark takes a per-partition top-n before numbering, so only ``n``
-    rows per partition reach the single numbering task. Without ``n`` the
-    whole input is numbered in one task: use it for small report tables only.
+    Rows are range-partitioned on the order, numbered within each partition,
+    and checkpointed so that partition ids stay fixed; each partition's offset
+    is the number of rows in the partitions before it, from a table with one
+    row per partition that is small enough to broadcast.
     """
-    body = df.orderBy(*order).limit(n) if n is not None else df
+    spark = df.sparkSession
+    scratch_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    local = (
+        df.repartitionByRange(n, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+        .checkpoint()
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        local.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    )
+    rank = (F.col("_offset") + F.col("_local")).cast(rank_type).alias("rank")
+    return local.join(F.broadcast(offsets), "_part").select(rank, *df.columns)
+
+
+def ranked(df: DataFrame, order: Sequence[Column], n: int, rank_type: str = "int") -> DataFrame:
+    """The first ``n`` rows in ``order`` with a 1-based ``rank`` column first.
+
+    Spark takes a per-partition top-n before numbering, so only ``n`` rows per
+    partition reach the single task that numbers them.
+    """
+    body = df.orderBy(*order).limit(n)
     numbered = body.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast(rank_type))
     return numbered.select("rank", *df.columns).orderBy("rank")
 
@@ -94,10 +121,9 @@ def top_trades_report(top: DataFrame, n: int = 10) -> DataFrame:
 def hourly_volume_report(hourly: DataFrame) -> DataFrame:
     """The hourly volume mart, newest hour first (NULL last), then symbol (NULL first), ranked.
 
-    The mart holds one row per symbol and hour, so its size follows the number
-    of symbols and hours, not the number of trades.
+    The whole mart is ranked, so rows are numbered in parallel by ``global_rank``.
     """
-    return ranked(hourly, [F.col("hour").desc_nulls_last(), F.col("symbol").asc_nulls_first()], None, "bigint")
+    return global_rank(hourly, [F.col("hour").desc_nulls_last(), F.col("symbol").asc_nulls_first()]).orderBy("rank")
 
 
 def preview(df: DataFrame, columns: Sequence[str], n: int) -> DataFrame:
