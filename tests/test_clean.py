@@ -89,3 +89,11 @@ def test_stamp_uses_utc_date_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert dates == [dt.date(2026, 9, 2), None]
+
+
+def test_one_id_under_two_symbols(spark):
+    later = T0 + dt.timedelta(seconds=5)
+    df = spark.createDataFrame([silver_row(7, symbol="BTC/USD", ingested=T0), silver_row(7, symbol="ETH/USD", ingested=later)], SILVER)
+    assert [r.symbol for r in clean.dedupe_latest(df).collect()] == ["ETH/USD"]
+    both = clean.dedupe_latest(df, keys=("symbol", "trade_id")).collect()
+    assert sorted(r.symbol for r in both) == ["BTC/USD", "ETH/USD"]

@@ -72,7 +72,11 @@ def bronze_batch(*trades, ingested):
     return [("{}", ingested, ingested, "trade", "update", data)]
 
 
-def test_late_and_repeated_trades_reach_silver(spark):
+@pytest.mark.parametrize(
+    "drop_late, expected",
+    [(False, {1: 1.0, 2: 22.0, 3: 3.0, 4: 4.0}), (True, {1: 1.0, 2: 2.0, 3: 3.0})],
+)
+def test_late_and_repeated_trades_reach_silver(spark, drop_late, expected):
     # Four micro-batches: the last carries a late trade and a repeat of trade 2 with a new price.
     raw, out, checkpoint = scratch_path(spark, "raw"), scratch_path(spark, "silver"), scratch_path(spark, "ck")
     day = dt.datetime(2026, 9, 1)
@@ -84,12 +88,12 @@ def test_late_and_repeated_trades_reach_silver(spark):
     ]
     for n, trades in enumerate(batches):
         spark.createDataFrame(bronze_batch(*trades, ingested=day.replace(hour=11, minute=n)), BRONZE).coalesce(1).write.parquet(f"{raw}/b{n}")
-        run_to_end(silver_stream(read_bronze_stream(spark, f"{raw}/*"), out, checkpoint, trigger=None))
+        run_to_end(silver_stream(read_bronze_stream(spark, f"{raw}/*"), out, checkpoint, trigger=None, drop_late=drop_late))
         time.sleep(0.05)
     # A restart with nothing new changes nothing.
-    run_to_end(silver_stream(read_bronze_stream(spark, f"{raw}/*"), out, checkpoint, trigger=None))
+    run_to_end(silver_stream(read_bronze_stream(spark, f"{raw}/*"), out, checkpoint, trigger=None, drop_late=drop_late))
     got = {r.trade_id: r.price for r in read_silver(spark, out).collect()}
-    assert got == {1: 1.0, 2: 22.0, 3: 3.0, 4: 4.0}
+    assert got == expected
 
 
 def test_read_silver_prefers_later_batches_over_base(spark):
