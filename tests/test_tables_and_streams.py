@@ -129,3 +129,17 @@ def test_ordered_report_and_skip_if_empty(spark):
     df = spark.createDataFrame([("B", T0), (None, T0), ("A", None)], "symbol string, hour timestamp")
     assert [r.symbol for r in reports.ordered_report(df, "hourly_volume").collect()] == [None, "B", "A"]
     assert quality.skip_if_empty(df.limit(0), "test") and not quality.skip_if_empty(df, "test")
+
+
+def test_compaction_records_optimize_and_empty_mart_fails(spark):
+    from tradelake.plans import marts as mart_plan
+
+    src, dst, hist = scratch_path(spark, "small"), scratch_path(spark, "big"), scratch_path(spark, "hist")
+    spark.range(100).repartition(5).write.parquet(src)
+    tables.compact_table(spark, src, dst, history=hist, table_name="silver")
+    commit = spark.read.parquet(hist).first()
+    assert (commit.table_name, commit.operation, commit.version) == ("silver", "OPTIMIZE", 0)
+    empty = spark.createDataFrame([], "symbol string")
+    assert mart_plan.mart_row_count_check(empty).first().passed is False
+    with pytest.raises(mart_plan.DataTestFailure):
+        mart_plan.mart_row_count_check(empty, raise_on_empty=True)

@@ -318,8 +318,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_row_count_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of the symbol summary mart and whether it is non-empty."""
-    return mart_plan.mart_row_count_check(symbol_summary(spark, folder))
+    """Row count of the symbol summary mart and whether it is non-empty; an empty mart fails the run."""
+    return mart_plan.mart_row_count_check(symbol_summary(spark, folder), raise_on_empty=True)
 
 
 # ---- table maintenance and pipeline runs ------------------------------------

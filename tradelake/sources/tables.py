@@ -57,12 +57,20 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
-def compact_table(spark: SparkSession, src: str, dst: str, max_file_bytes: int | None = None) -> None:
+def compact_table(
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    max_file_bytes: int | None = None,
+    history: str | None = None,
+    table_name: str | None = None,
+) -> None:
     """Rewrite a table's many small files into few large ones at ``dst``, rows unchanged.
 
     The scan already packs small files into read partitions of up to
     ``spark.sql.files.maxPartitionBytes``; writing each partition as one file
-    compacts the table without a shuffle.
+    compacts the table without a shuffle. With ``history``, an ``OPTIMIZE``
+    commit of ``table_name`` is recorded.
     """
     if src.rstrip("/") == dst.rstrip("/"):
         raise ValueError("compaction must write to a new location")
@@ -70,6 +78,10 @@ def compact_table(spark: SparkSession, src: str, dst: str, max_file_bytes: int |
     if max_file_bytes:
         reader = reader.option("maxPartitionBytes", str(max_file_bytes))
     reader.parquet(src).write.mode("errorifexists").parquet(dst)
+    if history:
+        files = {"numFilesBefore": len(spark.read.parquet(src).inputFiles()),
+                 "numFilesAfter": len(spark.read.parquet(dst).inputFiles())}
+        record_commit(spark, history, table_name or dst, "OPTIMIZE", {"source": src}, files)
 
 
 def record_commit(
