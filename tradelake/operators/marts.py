@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.numeric import (
+    TRADE_SCALE,
     exact_avg,
     exact_sum,
     merge_sum_parts,
@@ -106,7 +107,8 @@ def symbol_summary_from_rollup(rollup: DataFrame, now: dt.datetime | None = None
     does, then summed per symbol next to the symbol's other measures. The NULL
     symbol keeps NULL revenue columns, as the join on equal symbols leaves it.
     """
-    minute_revenue = round_half_up(sum_parts_value("notional"), 2)
+    notional, qty = sum_parts_value("notional", TRADE_SCALE), sum_parts_value("qty", TRADE_SCALE)
+    minute_revenue = round_half_up(notional, 2)
     merged = rollup.withColumn("_minute_revenue", minute_revenue).groupBy("symbol").agg(
         F.sum("trade_count").alias("trade_count"),
         *merge_sum_parts("notional"),
@@ -121,7 +123,7 @@ def symbol_summary_from_rollup(rollup: DataFrame, now: dt.datetime | None = None
     return merged.select(
         "symbol",
         "trade_count",
-        round_half_up(safe_divide(sum_parts_value("notional"), sum_parts_value("qty")), 2).alias("vwap"),
+        round_half_up(safe_divide(notional, qty), 2).alias("vwap"),
         "buy_count",
         "sell_count",
         round_half_up(safe_divide(F.col("buy_count"), F.col("sell_count")), 4).alias("buy_sell_ratio"),
@@ -141,5 +143,5 @@ def hourly_volume(stg_revenue: DataFrame) -> DataFrame:
     return stg_revenue.groupBy("symbol", utc_hour("revenue_minute").alias("hour")).agg(
         round_half_up(exact_sum(v, 2), 2).alias("hourly_notional_volume"),
         F.sum("trade_count").alias("hourly_trade_count"),
-        round_half_up(exact_avg(v, 2), 2).cast("double").alias("avg_per_minute_volume"),
+        exact_avg(v, 2).alias("avg_per_minute_volume"),
     )

@@ -85,9 +85,9 @@ def revenue_from_rollup(rollup: DataFrame, now: dt.datetime | None = None) -> Da
     return rollup.select(
         "symbol",
         "minute",
-        sum_parts_value("notional").alias("notional_volume"),
+        sum_parts_value("notional", TRADE_SCALE).alias("notional_volume"),
         "trade_count",
-        sum_parts_value("qty").alias("total_qty"),
+        sum_parts_value("qty", TRADE_SCALE).alias("total_qty"),
         run_time(now).alias("gold_processed_at"),
     )
 
@@ -101,7 +101,7 @@ def symbol_metrics_from_rollup(rollup: DataFrame, now: dt.datetime | None = None
         F.sum("buy_count").alias("buy_count"),
         F.sum("sell_count").alias("sell_count"),
     )
-    n, q = sum_parts_value("notional"), sum_parts_value("qty")
+    n, q = sum_parts_value("notional", TRADE_SCALE), sum_parts_value("qty", TRADE_SCALE)
     return merged.select(
         "symbol",
         "trade_count",
