@@ -143,3 +143,16 @@ def test_compaction_records_optimize_and_empty_mart_fails(spark):
     assert mart_plan.mart_row_count_check(empty).first().passed is False
     with pytest.raises(mart_plan.DataTestFailure):
         mart_plan.mart_row_count_check(empty, raise_on_empty=True)
+
+
+def test_publish_stream_equals_batch(spark, sf001):
+    from tradelake.operators import ingest
+    from tradelake.streaming.sources import publish_messages, read_table_stream
+
+    frames = spark.read.parquet(f"{sf001}/feed_frames.parquet")
+    stream = read_table_stream(spark, sf001, frames.schema, file_glob="feed_frames.parquet")
+    out, checkpoint = scratch_path(spark, "topic"), scratch_path(spark, "topic_ck")
+    run_to_end(publish_messages(ingest.frames_to_messages(stream), checkpoint, fmt="parquet", path=out, trigger=None), 120)
+    published = sorted(bytes(r.value) for r in spark.read.parquet(out).collect())
+    batch = sorted(bytes(r.value) for r in ingest.frames_to_messages(frames).collect())
+    assert published == batch and len(batch) > 0
