@@ -72,7 +72,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_type: str = "bigint
     """
     spark = df.sparkSession
     scratch_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    n = partitions or (int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism)
     local = (
         df.repartitionByRange(n, *order)
         .withColumn("_part", F.spark_partition_id())
