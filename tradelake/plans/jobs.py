@@ -19,6 +19,9 @@ from tradelake.plans import gold as gold_plan
 from tradelake.plans import marts as mart_plan
 from tradelake.session import scratch_path, scratch_root
 from tradelake.sources import tables
+from tradelake.streaming.bronze import bronze_stream
+from tradelake.streaming.silver import read_bronze_stream, read_silver, silver_stream, silver_trades_stream
+from tradelake.streaming.sources import read_messages, run_to_end, trigger_args
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -366,9 +369,6 @@ def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the broker topic into a new raw table until all messages are read; return the table."""
-    from tradelake.streaming.bronze import bronze_stream
-    from tradelake.streaming.sources import read_messages, run_to_end
-
     out, checkpoint = scratch_path(spark, "bronze"), scratch_path(spark, "bronze_checkpoint")
     messages = read_messages(spark, folder, fmt="parquet", file_glob="trade_messages.parquet")
     run_to_end(bronze_stream(messages, out, checkpoint, trigger=None))
@@ -377,9 +377,6 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw table into the cleaned table, starting from the stored cleaned trades."""
-    from tradelake.streaming.silver import read_bronze_stream, read_silver, silver_stream
-    from tradelake.streaming.sources import run_to_end
-
     out, checkpoint = scratch_path(spark, "silver"), scratch_path(spark, "silver_checkpoint")
     bronze = read_bronze_stream(spark, folder, file_glob="bronze_trades.parquet")
     run_to_end(silver_stream(bronze, out, checkpoint, trigger=None))
@@ -388,9 +385,6 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermark_dedupe_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Stream raw trades with the opt-in watermark dedupe: one row per trade id, late trades dropped."""
-    from tradelake.streaming.silver import read_bronze_stream, silver_trades_stream
-    from tradelake.streaming.sources import run_to_end, trigger_args
-
     out, checkpoint = scratch_path(spark, "watermarked"), scratch_path(spark, "watermarked_checkpoint")
     bronze = read_bronze_stream(spark, folder, file_glob="bronze_trades.parquet")
     query = (
