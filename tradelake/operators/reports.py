@@ -65,19 +65,27 @@ def ordered_report(df: DataFrame, table: str) -> DataFrame:
 def global_rank(df: DataFrame, order: Sequence[Column], rank_type: str = "bigint", partitions: int | None = None) -> DataFrame:
     """All rows in ``order`` with a 1-based ``rank`` first, numbered without funnelling them into one task.
 
-    Rows are range-partitioned on the order, numbered within each partition,
-    and checkpointed so that partition ids stay fixed; each partition's offset
-    is the number of rows in the partitions before it, from a table with one
-    row per partition that is small enough to broadcast.
+    Rows are range-partitioned on the order and sorted within each partition;
+    ``monotonically_increasing_id`` then carries the partition id in its high
+    bits and the row's place in the partition in its low 33 bits, with no
+    further shuffle. A checkpoint fixes those ids, and each partition's offset
+    is the number of rows before it, from a table with one row per partition
+    that is small enough to broadcast.
     """
     spark = df.sparkSession
     scratch_root(spark)
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     n = partitions or (int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism)
+    row_id = F.monotonically_increasing_id()
     local = (
         df.repartitionByRange(n, *order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+        .sortWithinPartitions(*order)
+        .withColumn("_id", row_id)
+        .select(
+            "*",
+            F.shiftright("_id", 33).alias("_part"),
+            (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"),
+        )
         .checkpoint()
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
