@@ -69,15 +69,22 @@ def dedupe_latest(
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str] = ("trade_id",)) -> DataFrame:
+def upsert(
+    target: DataFrame | None,
+    source: DataFrame,
+    keys: Sequence[str] = ("trade_id",),
+    source_keys: DataFrame | None = None,
+) -> DataFrame:
     """Equi-merge ``source`` into ``target``: a match replaces the whole row, new keys are inserted.
 
     Nothing is deleted; columns the source lacks are NULL. ``source`` must hold
-    one row per key. With no target the result is the source. Spark decides at
-    run time, from the measured size of the source keys, whether to broadcast
-    them for the anti join.
+    one row per key. With no target the result is the source. ``source_keys``
+    may give the same key set more cheaply, for instance before deduplication;
+    repeats in it do not matter. Spark decides at run time, from the measured
+    size of the keys, whether to broadcast them for the anti join.
     """
     if target is None:
         return source
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    key_set = (source if source_keys is None else source_keys).select(*keys)
+    kept = target.join(key_set, list(keys), "left_anti")
     return kept.unionByName(source, allowMissingColumns=True)

@@ -107,20 +107,26 @@ def _write_and_read(df: DataFrame, name: str) -> DataFrame:
 
 def upsert_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table with the deduplicated raw trades merged in, written to a new location."""
-    source = clean.dedupe_latest(clean.clean_trades(_bronze(spark, folder)))
-    return _write_and_read(clean.upsert(_silver(spark, folder), source), "silver_upserted")
+    trades = clean.clean_trades(_bronze(spark, folder))
+    merged = clean.upsert(_silver(spark, folder), clean.dedupe_latest(trades), source_keys=trades)
+    return _write_and_read(merged, "silver_upserted")
+
+
+def messages_clean_trades(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
+    """Broker messages to well-formed, stamped trades in one batch, before deduplication."""
+    messages = table(spark, folder, "trade_messages")
+    return clean.clean_trades(ingest.parse_envelopes(ingest.decode_messages(messages), now), now)
 
 
 def messages_trades(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     """Broker messages to cleaned trades in one batch: parse, clean, one row per trade id."""
-    messages = table(spark, folder, "trade_messages")
-    bronze = ingest.parse_envelopes(ingest.decode_messages(messages), now)
-    return clean.dedupe_latest(clean.clean_trades(bronze, now))
+    return clean.dedupe_latest(messages_clean_trades(spark, folder, now))
 
 
 def messages_to_silver_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: the whole broker topic upserted into the cleaned table, written to a new location."""
-    merged = clean.upsert(_silver(spark, folder), messages_trades(spark, folder))
+    trades = messages_clean_trades(spark, folder)
+    merged = clean.upsert(_silver(spark, folder), clean.dedupe_latest(trades), source_keys=trades)
     return _write_and_read(merged, "silver_backfill")
 
 
