@@ -23,6 +23,8 @@ def test_rollup_paths_equal_direct_definitions(spark, data_root, scale):
 
 
 def test_summary_plan_scans_trades_once_without_join(spark, data_root):
+    from tests.test_plans import plan_of
+
     silver = spark.read.parquet(f"{data_root}/sf0.01/silver_trades.parquet")
-    plan = marts.symbol_summary_from_rollup(metrics.minute_rollup(silver))._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(marts.symbol_summary_from_rollup(metrics.minute_rollup(silver)))
     assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +107,7 @@ def record_commit(
             .agg(F.max("version"))
             .first()[0]
         )
-    except Exception:
+    except AnalysisException:
         last = None
     version = 0 if last is None else last + 1
     row = (
