@@ -21,3 +21,11 @@ def test_distinct_counts_count_null_once(spark):
     df = spark.createDataFrame([(1, "A"), (2, None), (2, None), (None, "a"), (3, "A ")], "trade_id bigint, symbol string")
     r = reports.distinct_counts(df, {"unique_trade_ids": "trade_id", "unique_symbols": "symbol"}).first()
     assert (r.total_rows, r.unique_trade_ids, r.unique_symbols) == (5, 4, 4)
+
+
+def test_command_line_lists_jobs(capsys):
+    from tradelake.__main__ import job_names, main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == job_names() and "symbol_summary" in listed and "table" not in listed
