@@ -55,6 +55,11 @@ def publish_trade_frames(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.frames_to_messages(table(spark, folder, "feed_frames"))
 
 
+def feed_health_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Socket frames per connection and hour by kind: invalid, trade, heartbeat, other."""
+    return ingest.feed_health_by_hour(table(spark, folder, "feed_frames"))
+
+
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Broker messages as raw text and broker time."""
     return ingest.decode_messages(table(spark, folder, "trade_messages"))
