@@ -52,13 +52,6 @@ def test_backfill_keeps_untouched_target_rows(spark, sf001):
     assert merged.count() == untouched.count() + trades.count()
 
 
-def test_append_with_new_columns_doubles_rows(spark, sf001):
-    out = jobs.append_with_new_columns(spark, sf001)
-    n = spark.read.parquet(f"{sf001}/bronze_trades.parquet").count()
-    counts = {r.feed: r["count"] for r in out.groupBy("feed").count().collect()}
-    assert counts == {None: n, "v2": n} and out.columns[-1] == "feed"
-
-
 def test_overwrite_leaves_only_the_new_result(spark, sf001):
     out = jobs.overwrite_table(spark, sf001).drop("gold_processed_at")
     assert same_rows(out, jobs.revenue_per_minute(spark, sf001).drop("gold_processed_at"))

@@ -348,16 +348,6 @@ def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def append_with_new_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the raw table, append the same rows with a new ``feed`` column, read all back."""
-    path = scratch_path(spark, "bronze_evolving")
-    bronze = _bronze(spark, folder)
-    tables.append_table(bronze, path)
-    tables.append_table(bronze.withColumn("feed", F.lit("v2")), path)
-    merged = tables.read_table(spark, path, merge_schema=True)
-    return merged.select(*bronze.columns, "feed")
-
-
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and replace the three aggregate tables; report their row counts."""
     base = scratch_path(spark, "gold")
