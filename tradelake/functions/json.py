@@ -7,7 +7,9 @@ strings, numbers, ``true``, ``false``, ``null``, and the bare numbers ``NaN``,
 
 Spark's parser stops after the first value, so the text is wrapped in brackets
 and parsed as an array: trailing text then breaks the array, and a valid frame
-gives exactly one element.
+gives exactly one element. Objects with a repeated key count as JSON, the last
+value winning, when ``spark.sql.variant.allowDuplicateKeys`` is true (as
+``session.local_session`` sets it); otherwise Spark rejects them.
 """
 
 from __future__ import annotations

@@ -9,10 +9,15 @@ from pyspark.sql import SparkSession
 
 
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the settings the library expects: UTC, AQE on, no web UI."""
+    """A local session with the settings the library expects: UTC, AQE on, no web UI.
+
+    Repeated keys in a JSON object are accepted, the last one winning, as a
+    standard JSON decoder reads them.
+    """
     return (
         SparkSession.builder.master(master)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
