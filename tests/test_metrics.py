@@ -126,3 +126,21 @@ def test_global_rank_numbers_rows_like_one_sorted_list(spark, values, parts):
     got = [(r.rank, r.v, r.id) for r in reports.global_rank(df, order, partitions=parts).orderBy("rank").collect()]
     expected = sorted(((v, i) for i, v in enumerate(values)), key=lambda t: (t[0] is None, -(t[0] or 0), t[1]))
     assert got == [(k + 1, v, i) for k, (v, i) in enumerate(expected)]
+
+
+def test_price_outliers_against_previous_minutes(spark):
+    def m(k):
+        return T0 + dt.timedelta(minutes=k)
+
+    rows = [
+        ("A", 100.0, 1.0, "buy", 1, m(0)),
+        ("A", 102.0, 1.0, "buy", 2, m(5)),       # +1% against 100: fine
+        ("A", 120.0, 1.0, "buy", 3, m(10)),      # +19% against (100+102)/2: outlier
+        ("A", 0.0, 1.0, "sell", 4, m(12)),       # zero price: outlier
+        ("A", float("nan"), 1.0, "buy", 5, m(14)),  # NaN price: outlier
+        ("A", 90.0, 1.0, "buy", 6, m(40)),       # nothing in the 15 minutes before: no reference
+        ("B", 50.0, 1.0, "buy", 7, m(1)),        # first trade of B: no reference
+    ]
+    out = {r.trade_id: r for r in metrics.price_outliers(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sorted(out) == [3, 4, 5]
+    assert abs(out[3].reference_vwap - 101.0) < 1e-9 and abs(out[3].deviation - (120 / 101 - 1)) < 1e-12

@@ -169,3 +169,46 @@ def top_trades(trades: DataFrame, now: dt.datetime | None = None, k: int = TOP_T
         .limit(k)
         .withColumn("gold_processed_at", run_time(now))
     )
+
+
+OUTLIER_LOOKBACK_MINUTES = 15
+OUTLIER_THRESHOLD = 0.05
+
+
+def price_outliers(
+    trades: DataFrame,
+    lookback_minutes: int = OUTLIER_LOOKBACK_MINUTES,
+    threshold: float = OUTLIER_THRESHOLD,
+) -> DataFrame:
+    """Trades whose price is more than ``threshold`` away from the symbol's recent VWAP.
+
+    The reference VWAP of a trade is that of its symbol over the
+    ``lookback_minutes`` whole minutes before the trade's minute. Each
+    per-minute rollup row is sent to the minutes it is history for, so the
+    rolling sums are plain grouped sums: no symbol's history goes through one
+    task. Trades with no reference (no earlier volume) or a zero reference are
+    not listed; a NaN price always is.
+    """
+    rollup = minute_rollup(trades).select("symbol", "minute", "notional_units", "notional_bad", "qty_units", "qty_bad")
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(lookback_minutes))).alias("_ahead")
+    history = (
+        rollup.where(F.col("symbol").isNotNull() & F.col("minute").isNotNull())
+        .select("*", ahead)
+        .withColumn("minute", F.col("minute") + F.make_interval(mins=F.col("_ahead")))
+        .groupBy("symbol", "minute")
+        .agg(
+            F.try_sum("notional_units").alias("_n"),
+            F.try_sum("qty_units").alias("_q"),
+            F.sum(F.col("notional_bad") + F.col("qty_bad")).alias("_bad"),
+        )
+        .where((F.col("_bad") == 0) & F.col("_n").isNotNull() & F.col("_q").isNotNull())
+        .select("symbol", "minute", safe_divide(F.col("_n"), F.col("_q")).alias("reference_vwap"))
+        .where(F.col("reference_vwap").isNotNull())
+    )
+    priced = trades.select("trade_id", "symbol", "event_ts", "price", utc_minute("event_ts").alias("minute"))
+    deviation = safe_divide(F.col("price"), F.col("reference_vwap")) - 1
+    return (
+        priced.join(history, ["symbol", "minute"])
+        .select("trade_id", "symbol", "event_ts", "price", "reference_vwap", deviation.alias("deviation"))
+        .where(F.abs(F.col("deviation")) > threshold)
+    )

@@ -173,6 +173,11 @@ def vwap_by_symbol_minute(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.vwap_by_symbol_minute(_silver(spark, folder))
 
 
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trades priced more than 5% away from their symbol's VWAP of the previous 15 minutes."""
+    return metrics.price_outliers(_silver(spark, folder))
+
+
 def top_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 largest cleaned trades by notional."""
     return metrics.top_trades(_silver(spark, folder))
