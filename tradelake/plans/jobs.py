@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradelake.operators import clean, ingest, marts, metrics, quality, reports
 from tradelake.plans import gold as gold_plan
