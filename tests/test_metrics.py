@@ -144,3 +144,17 @@ def test_price_outliers_against_previous_minutes(spark):
     out = {r.trade_id: r for r in metrics.price_outliers(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert sorted(out) == [3, 4, 5]
     assert abs(out[3].reference_vwap - 101.0) < 1e-9 and abs(out[3].deviation - (120 / 101 - 1)) < 1e-12
+
+
+def test_trading_gaps_within_and_across_days(spark):
+    night = dt.datetime(2026, 9, 1, 23, 50)
+    rows = [
+        ("A", 1.0, 1.0, "buy", 1, night),
+        ("A", 1.0, 1.0, "buy", 2, night + dt.timedelta(minutes=5)),     # 4 empty minutes: too short
+        ("A", 1.0, 1.0, "buy", 3, night + dt.timedelta(minutes=30)),    # crosses midnight, 24 empty minutes
+        ("A", 1.0, 1.0, "buy", 4, night + dt.timedelta(minutes=30, seconds=20)),  # same minute
+        ("B", 1.0, 1.0, "buy", 5, night),
+        (None, 1.0, 1.0, "buy", 6, night + dt.timedelta(hours=2)),
+    ]
+    gaps = [tuple(r) for r in reports.trading_gaps(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert gaps == [("A", night + dt.timedelta(minutes=5), night + dt.timedelta(minutes=30), 24)]

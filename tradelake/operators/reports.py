@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.time import utc_hour
+from tradelake.functions.time import MICROS_PER_MINUTE, utc_date, utc_hour, utc_minute
 from tradelake.session import scratch_root
 from tradelake.operators.clean import conform_trades, drop_malformed, explode_trades
 
@@ -226,3 +226,41 @@ def repeated_messages(messages: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(F.col("value").cast("string").alias("json_str"), "copies", "first_seen", "last_seen")
     )
+
+
+GAP_MINUTES = 15
+
+
+def trading_gaps(trades: DataFrame, min_missing: int = GAP_MINUTES) -> DataFrame:
+    """Per symbol, stretches of at least ``min_missing`` minutes without a trade between two active minutes.
+
+    ``last_active_minute`` and ``next_active_minute`` bound the stretch and
+    ``missing_minutes`` counts the empty minutes in between. Only trades with
+    a symbol and an event time count. Consecutive active minutes are paired
+    within each symbol and UTC day (a window over at most 1,440 rows), and
+    across days from one first/last row per symbol and day, so no symbol's
+    whole history goes through one task.
+    """
+    active = (
+        trades.where(F.col("symbol").isNotNull() & F.col("event_ts").isNotNull())
+        .select("symbol", utc_minute("event_ts").alias("minute"))
+        .distinct()
+        .withColumn("_day", utc_date("minute"))
+    )
+    in_day = Window.partitionBy("symbol", "_day").orderBy("minute")
+    within = active.select("symbol", "minute", F.lead("minute").over(in_day).alias("_next"))
+    days = active.groupBy("symbol", "_day").agg(F.min("minute").alias("_first"), F.max("minute").alias("_last"))
+    by_day = Window.partitionBy("symbol").orderBy("_day")
+    across = days.select("symbol", F.col("_last").alias("minute"), F.lead("_first").over(by_day).alias("_next"))
+    missing = ((F.unix_micros("_next") - F.unix_micros("minute")) / F.lit(MICROS_PER_MINUTE)).cast("bigint") - 1
+    return (
+        within.unionByName(across)
+        .where(F.col("_next").isNotNull())
+        .select(
+            "symbol",
+            F.col("minute").alias("last_active_minute"),
+            F.col("_next").alias("next_active_minute"),
+            missing.alias("missing_minutes"),
+        )
+        .where(F.col("missing_minutes") >= min_missing)
+    )

@@ -289,6 +289,11 @@ def broker_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return reports.broker_lag_by_hour(_silver(spark, folder))
 
 
+def trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, stretches of 15 or more minutes without trades between two active minutes."""
+    return reports.trading_gaps(_silver(spark, folder))
+
+
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Broker messages published more than once."""
     return reports.repeated_messages(table(spark, folder, "trade_messages"))
