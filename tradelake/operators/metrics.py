@@ -68,9 +68,10 @@ def buy_sell_ratio() -> Column:
 def minute_rollup(trades: DataFrame) -> DataFrame:
     """Per symbol and UTC minute: mergeable partial measures of the trades.
 
-    Both revenue per minute and the per-symbol metrics can be finished from
-    it, so a plan that needs both scans and shuffles the trades once (Spark
-    reuses the identical exchange).
+    Revenue per minute, the per-symbol metrics and the symbol summary mart
+    can all be finished from it, so a job that needs several of them scans
+    and shuffles the trades once: the summary mart aggregates it further in
+    the same plan, and the gold build keeps it cached for its two tables.
     """
     return trades.groupBy("symbol", utc_minute("event_ts").alias("minute")).agg(
         F.count(F.lit(1)).alias("trade_count"),
