@@ -158,3 +158,14 @@ def test_trading_gaps_within_and_across_days(spark):
     ]
     gaps = [tuple(r) for r in reports.trading_gaps(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert gaps == [("A", night + dt.timedelta(minutes=5), night + dt.timedelta(minutes=30), 24)]
+
+
+def test_exact_mean_rounds_half_away_from_zero_and_falls_back_rounded(spark):
+    from pyspark.sql import functions as F
+
+    from tradelake.functions.numeric import exact_avg, exact_sum
+
+    df = spark.createDataFrame([("a", 0.01), ("a", 0.02), ("b", -0.01), ("b", -0.02), ("c", 1e17), ("c", 3.0)], "k string, v double")
+    got = {r.k: (r.m, r.s) for r in df.groupBy("k").agg(exact_avg("v", 2).alias("m"), exact_sum("v", 2).alias("s")).collect()}
+    assert got["a"] == (0.02, 0.03) and got["b"] == (-0.02, -0.03)
+    assert got["c"][0] == round((1e17 + 3.0) / 2, 2)

@@ -75,7 +75,8 @@ def exact_avg(c: Column | str, scale: int) -> Column:
     rounded = (twice - F.pmod(twice, divisor)) / divisor
     value = F.signum(total) * rounded / F.lit(10.0**scale)
     unrepresentable = F.count_if(x.isNotNull() & units.isNull()) > 0
-    return F.when(unrepresentable | (total.isNull() & (n > 0)), F.avg(x)).when(n > 0, value)
+    fallback = F.round(F.avg(x), scale)
+    return F.when(unrepresentable | (total.isNull() & (n > 0)), fallback).when(n > 0, value)
 
 
 def exact_sum_parts(c: Column | str, scale: int, name: str) -> list[Column]:
