@@ -248,10 +248,22 @@ def trading_gaps(trades: DataFrame, min_missing: int = GAP_MINUTES) -> DataFrame
         .withColumn("_day", utc_date("minute"))
     )
     in_day = Window.partitionBy("symbol", "_day").orderBy("minute")
-    within = active.select("symbol", "minute", F.lead("minute").over(in_day).alias("_next"))
-    days = active.groupBy("symbol", "_day").agg(F.min("minute").alias("_first"), F.max("minute").alias("_last"))
-    by_day = Window.partitionBy("symbol").orderBy("_day")
-    across = days.select("symbol", F.col("_last").alias("minute"), F.lead("_first").over(by_day).alias("_next"))
+    marked = active.select(
+        "symbol",
+        "minute",
+        F.lead("minute").over(in_day).alias("_next"),
+        F.lag("minute").over(in_day).alias("_prev"),
+    )
+    within = marked.select("symbol", "minute", "_next")
+    # Each day's first and last active minutes, in minute order per symbol, alternate
+    # first, last, first, ...: the row after a day's last is the next day's first.
+    bounds = marked.where(F.col("_next").isNull() | F.col("_prev").isNull())
+    by_symbol = Window.partitionBy("symbol").orderBy("minute")
+    across = (
+        bounds.select("symbol", "minute", "_next", F.lead("minute").over(by_symbol).alias("_following"))
+        .where(F.col("_next").isNull())
+        .select("symbol", "minute", F.col("_following").alias("_next"))
+    )
     missing = ((F.unix_micros("_next") - F.unix_micros("minute")) / F.lit(MICROS_PER_MINUTE)).cast("bigint") - 1
     return (
         within.unionByName(across)
