@@ -156,3 +156,19 @@ def test_publish_stream_equals_batch(spark, sf001):
     published = sorted(bytes(r.value) for r in spark.read.parquet(out).collect())
     batch = sorted(bytes(r.value) for r in ingest.frames_to_messages(frames).collect())
     assert published == batch and len(batch) > 0
+
+
+def test_fold_silver_partitioned_by_date_prunes(spark):
+    from tests.test_plans import plan_of
+    from tradelake.streaming.silver import fold_silver
+
+    out, folded = scratch_path(spark, "silver"), scratch_path(spark, "folded")
+    day2 = T0 + dt.timedelta(days=1)
+    base = spark.createDataFrame(silver_rows(1, 2), SILVER)
+    later = [(3, "ETH/USD", 5.0, 1.0, "limit", "sell", day2, day2, day2, day2.date(), day2)]
+    spark.createDataFrame(later, SILVER).write.parquet(f"{out}/batch_id=0")
+    table = fold_silver(spark, out, folded, base=base, partition_by=["event_date"])
+    assert sorted(r.trade_id for r in table.collect()) == [1, 2, 3] and table.columns[-2] == "event_date"
+    one_day = table.where(table.event_date == day2.date())
+    assert [r.trade_id for r in one_day.collect()] == [3]
+    assert "PartitionFilters: [isnotnull(event_date" in plan_of(one_day)
