@@ -36,3 +36,11 @@ def test_streams_then_refresh(spark):
     assert summary["BTC/USD"].trade_count == 2 and summary["BTC/USD"].total_revenue == 101.0
     assert summary["ETH/USD"].total_revenue == 20.0
     assert spark.read.parquet(f"{base}/bronze").count() == 4
+
+
+def test_refresh_before_any_trade_writes_nothing(spark):
+    import os
+
+    base = scratch_path(spark, "empty-deploy")
+    assert pipeline.refresh(spark, base).count() == 0
+    assert not os.path.exists(f"{base}/gold") and not os.path.exists(f"{base}/marts")

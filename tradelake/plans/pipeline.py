@@ -15,17 +15,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.plans.gold import build_gold
-from tradelake.plans.marts import refresh_marts
+from tradelake.plans.marts import REPORT_SCHEMA, refresh_marts
+from tradelake.schemas import SILVER
 from tradelake.streaming.bronze import BRONZE_TRIGGER, bronze_stream
 from tradelake.streaming.silver import SILVER_TRIGGER, read_bronze_stream, read_silver, silver_stream
 from tradelake.streaming.sources import read_messages
 
+log = logging.getLogger(__name__)
+
 
 def start_streams(
     spark: SparkSession,
@@ -67,11 +72,19 @@ def refresh(
 
     ``starting_silver`` is the cleaned table the stream started from, if any.
     An empty cleaned table leaves gold and marts as they were and still runs
-    the tests on them.
+    the tests on them; before the first aggregate tables exist it returns an
+    empty report.
     """
-    silver = read_silver(spark, f"{base}/silver", base=starting_silver)
+    try:
+        silver = read_silver(spark, f"{base}/silver", base=starting_silver)
+    except FileNotFoundError:
+        silver = spark.createDataFrame([], SILVER)
     history = f"{base}/_commits"
     build_gold(silver, f"{base}/gold", history=history)
-    revenue = spark.read.parquet(f"{base}/gold/revenue_per_minute")
-    metrics = spark.read.parquet(f"{base}/gold/symbol_metrics")
+    try:
+        revenue = spark.read.parquet(f"{base}/gold/revenue_per_minute")
+        metrics = spark.read.parquet(f"{base}/gold/symbol_metrics")
+    except AnalysisException:
+        log.info("no aggregate tables under %s yet; marts not built", base)
+        return spark.createDataFrame([], REPORT_SCHEMA)
     return refresh_marts(silver, revenue, metrics, f"{base}/marts", history=history, raise_on_failure=raise_on_failure)
