@@ -169,3 +169,14 @@ def test_exact_mean_rounds_half_away_from_zero_and_falls_back_rounded(spark):
     got = {r.k: (r.m, r.s) for r in df.groupBy("k").agg(exact_avg("v", 2).alias("m"), exact_sum("v", 2).alias("s")).collect()}
     assert got["a"] == (0.02, 0.03) and got["b"] == (-0.02, -0.03)
     assert got["c"][0] == round((1e17 + 3.0) / 2, 2)
+
+
+def test_scaled_units_round_half_away_and_keep_whole_numbers(spark):
+    from tradelake.functions.numeric import scaled_units
+
+    values = [0.125, -0.125, 0.005, 2.675, 45_000_001.0, 90_000_000.5, float("nan"), float("inf"), None, 1e12]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.u for r in df.select(scaled_units("v", 2).alias("u")).collect()]
+    assert got[:4] == [13, -13, 1, 268]
+    assert got[4] == 4_500_000_100 and got[5] == 9_000_000_050
+    assert got[6:9] == [None, None, None] and got[9] == 100_000_000_000_000

@@ -38,7 +38,10 @@ def scaled_units(c: Column | str, scale: int) -> Column:
     x = _col(c)
     m = x * F.lit(10.0**scale)
     in_range = ~F.isnan(x) & (F.abs(m) < F.lit(9.0e18))
-    return F.when(in_range, F.when(m >= 0, F.floor(m + 0.5)).otherwise(-F.floor(-m + 0.5)))
+    # From 2**52 on every double is a whole number, and adding 0.5 could round up.
+    whole = F.abs(m) >= F.lit(float(2**52))
+    half_up = F.when(m >= 0, F.floor(m + 0.5)).otherwise(-F.floor(-m + 0.5))
+    return F.when(in_range, F.when(whole, m.cast("long")).otherwise(half_up))
 
 
 def exact_sum(c: Column | str, scale: int) -> Column:
@@ -70,13 +73,14 @@ def exact_avg(c: Column | str, scale: int) -> Column:
     x = _col(c)
     units = scaled_units(x, scale)
     total, n = F.try_sum(units), F.count(units)
-    twice = F.abs(total) * 2 + n
+    twice = F.try_add(F.try_multiply(F.abs(total), F.lit(2)), n)
     divisor = F.greatest(n * 2, F.lit(1))
     rounded = (twice - F.pmod(twice, divisor)) / divisor
     value = F.signum(total) * rounded / F.lit(10.0**scale)
     unrepresentable = F.count_if(x.isNotNull() & units.isNull()) > 0
+    too_large = twice.isNull() & (n > 0)
     fallback = F.round(F.avg(x), scale)
-    return F.when(unrepresentable | (total.isNull() & (n > 0)), fallback).when(n > 0, value)
+    return F.when(unrepresentable | too_large, fallback).when(n > 0, value)
 
 
 def exact_sum_parts(c: Column | str, scale: int, name: str) -> list[Column]:
