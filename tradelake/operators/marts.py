@@ -99,17 +99,14 @@ def symbol_summary(stg_metrics: DataFrame, span: DataFrame) -> DataFrame:
     )
 
 
-def symbol_summary_from_rollup(rollup: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """The symbol summary mart finished in one aggregation over ``metrics.minute_rollup``.
+def symbol_rollup(rollup: DataFrame) -> DataFrame:
+    """Per symbol: the merged measures of ``metrics.minute_rollup`` plus the rounded revenue span.
 
-    Equal to ``symbol_summary`` of the staged metrics and revenue span, but
-    without the join: each minute's notional is rounded to 2 places as staging
-    does, then summed per symbol next to the symbol's other measures. The NULL
-    symbol keeps NULL revenue columns, as the join on equal symbols leaves it.
+    One row per symbol, from which both the symbol metrics and the symbol
+    summary mart are finished.
     """
-    notional, qty = sum_parts_value("notional", TRADE_SCALE), sum_parts_value("qty", TRADE_SCALE)
-    minute_revenue = round_half_up(notional, 2)
-    merged = rollup.withColumn("_minute_revenue", minute_revenue).groupBy("symbol").agg(
+    minute_revenue = round_half_up(sum_parts_value("notional", TRADE_SCALE), 2)
+    return rollup.withColumn("_minute_revenue", minute_revenue).groupBy("symbol").agg(
         F.sum("trade_count").alias("trade_count"),
         *merge_sum_parts("notional"),
         *merge_sum_parts("qty"),
@@ -119,8 +116,13 @@ def symbol_summary_from_rollup(rollup: DataFrame, now: dt.datetime | None = None
         F.min("minute").alias("_first"),
         F.max("minute").alias("_last"),
     )
+
+
+def summary_from_symbol_rollup(per_symbol: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """The symbol summary mart finished from ``symbol_rollup``."""
+    notional, qty = sum_parts_value("notional", TRADE_SCALE), sum_parts_value("qty", TRADE_SCALE)
     known = F.col("symbol").isNotNull()
-    return merged.select(
+    return per_symbol.select(
         "symbol",
         "trade_count",
         round_half_up(safe_divide(notional, qty), 2).alias("vwap"),
@@ -134,6 +136,17 @@ def symbol_summary_from_rollup(rollup: DataFrame, now: dt.datetime | None = None
     )
 
 
+def symbol_summary_from_rollup(rollup: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """The symbol summary mart finished in one aggregation over ``metrics.minute_rollup``.
+
+    Equal to ``symbol_summary`` of the staged metrics and revenue span, but
+    without the join: each minute's notional is rounded to 2 places as staging
+    does, then summed per symbol next to the symbol's other measures. The NULL
+    symbol keeps NULL revenue columns, as the join on equal symbols leaves it.
+    """
+    return summary_from_symbol_rollup(symbol_rollup(rollup), now)
+
+
 def hourly_volume(stg_revenue: DataFrame) -> DataFrame:
     """Reporting mart: per symbol and UTC hour, summed notional, trade count and mean per active minute.
 

@@ -93,15 +93,8 @@ def revenue_from_rollup(rollup: DataFrame, now: dt.datetime | None = None) -> Da
     )
 
 
-def symbol_metrics_from_rollup(rollup: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Symbol metrics finished from ``minute_rollup``, equal to ``symbol_metrics`` of the trades."""
-    merged = rollup.groupBy("symbol").agg(
-        F.sum("trade_count").alias("trade_count"),
-        *merge_sum_parts("notional"),
-        *merge_sum_parts("qty"),
-        F.sum("buy_count").alias("buy_count"),
-        F.sum("sell_count").alias("sell_count"),
-    )
+def metrics_from_merged(merged: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Symbol metrics finished from per-symbol merged parts (``merge_sum_parts`` columns and counts)."""
     n, q = sum_parts_value("notional", TRADE_SCALE), sum_parts_value("qty", TRADE_SCALE)
     return merged.select(
         "symbol",
@@ -116,6 +109,18 @@ def symbol_metrics_from_rollup(rollup: DataFrame, now: dt.datetime | None = None
     )
 
 
+def symbol_metrics_from_rollup(rollup: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Symbol metrics finished from ``minute_rollup``, equal to ``symbol_metrics`` of the trades."""
+    merged = rollup.groupBy("symbol").agg(
+        F.sum("trade_count").alias("trade_count"),
+        *merge_sum_parts("notional"),
+        *merge_sum_parts("qty"),
+        F.sum("buy_count").alias("buy_count"),
+        F.sum("sell_count").alias("sell_count"),
+    )
+    return metrics_from_merged(merged, now)
+
+
 def revenue_per_minute(trades: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Per symbol and UTC minute of ``event_ts``: summed notional, row count and summed quantity.
 

@@ -305,17 +305,19 @@ def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
 def tested_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The staging models and marts the data tests run on, computed from the cleaned table.
 
-    The per-symbol tables hold one row per symbol; they are computed once and
-    checkpointed, so the several rules on them do not each rescan the trades.
+    The two per-symbol tables are finished from one per-symbol rollup, computed
+    once and checkpointed (one row per symbol), so the several rules on them do
+    not each rescan the trades.
     """
     scratch_root(spark)
     silver = _silver(spark, folder)
     rollup = metrics.minute_rollup(silver)
+    per_symbol = marts.symbol_rollup(rollup).checkpoint()
     return {
         "stg_trades": marts.stg_trades(silver),
         "stg_revenue_per_minute": marts.stg_revenue_per_minute(metrics.revenue_from_rollup(rollup)),
-        "stg_symbol_metrics": marts.stg_symbol_metrics(metrics.symbol_metrics(silver)).checkpoint(),
-        "symbol_summary": marts.symbol_summary_from_rollup(rollup).checkpoint(),
+        "stg_symbol_metrics": marts.stg_symbol_metrics(metrics.metrics_from_merged(per_symbol)),
+        "symbol_summary": marts.summary_from_symbol_rollup(per_symbol),
         "hourly_volume": marts.hourly_volume(marts.stg_revenue_per_minute(metrics.revenue_from_rollup(rollup))),
     }
 
