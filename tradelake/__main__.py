@@ -17,6 +17,7 @@ HELPERS = {"table", "messages_trades", "messages_clean_trades", "summary_of_trad
 
 
 def job_names() -> list[str]:
+    """Names of the jobs that take a session and a folder of tables."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -25,6 +26,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or print its result."""
     parser = argparse.ArgumentParser(prog="python -m tradelake", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("folder", nargs="?", help="folder holding the tables as <name>.parquet")
