@@ -172,3 +172,29 @@ def test_fold_silver_partitioned_by_date_prunes(spark):
     one_day = table.where(table.event_date == day2.date())
     assert [r.trade_id for r in one_day.collect()] == [3]
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(one_day)
+
+
+def test_merge_on_read_equals_upserting_batch_by_batch(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tradelake.operators import clean
+
+    batch = st.lists(st.tuples(st.integers(1, 12), st.floats(1, 100).map(lambda p: round(p, 2))), max_size=8)
+
+    @settings(max_examples=5, deadline=None)
+    @given(base_ids=st.lists(st.integers(1, 12), max_size=8, unique=True), batches=st.lists(batch, min_size=1, max_size=4))
+    def check(base_ids, batches):
+        out = scratch_path(spark, "silver")
+        base = spark.createDataFrame(silver_rows(*base_ids), SILVER)
+        expected = base
+        for n, trades in enumerate(batches):
+            rows = [(i, "BTC/USD", p, 1.0, "limit", "buy", T0, T0 + dt.timedelta(seconds=k), T0, T0.date(), T0)
+                    for k, (i, p) in enumerate(trades)]
+            df = clean.dedupe_latest(spark.createDataFrame(rows, SILVER))
+            df.write.parquet(f"{out}/batch_id={n}")
+            expected = clean.upsert(expected, df)
+        got = read_silver(spark, out, base=base)
+        assert sorted(got.collect()) == sorted(expected.collect())
+
+    check()
