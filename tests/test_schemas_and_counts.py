@@ -29,3 +29,15 @@ def test_command_line_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert listed == job_names() and "symbol_summary" in listed and "table" not in listed
+
+
+def test_command_line_writes_a_job_result(spark, sf0001):
+    from tradelake.__main__ import main
+    from tradelake.plans import jobs
+    from tradelake.session import scratch_path
+
+    out = scratch_path(spark, "cli")
+    assert main(["trades_per_symbol", sf0001, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.exceptAll(jobs.trades_per_symbol(spark, sf0001)).count() == 0
+    assert written.count() == jobs.trades_per_symbol(spark, sf0001).count()
