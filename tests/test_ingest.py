@@ -112,3 +112,44 @@ def test_trade_tape_lists_trades_as_written(spark):
         (0, 1, 1, "ETH/USD", "?", "?"),
         (0, 2, 0, " btc/usd", "?", "-0.0"),
     ]
+
+
+def test_json_validity_agrees_with_a_standard_decoder(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tradelake.functions.json import is_json_text
+
+    scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
+                        st.floats(allow_nan=False, allow_infinity=False), st.text(max_size=5))
+    values = st.recursive(scalars, lambda inner: st.one_of(st.lists(inner, max_size=3),
+                                                          st.dictionaries(st.text(max_size=3), inner, max_size=3)),
+                          max_leaves=6)
+
+    def perturb(text, how):
+        return {
+            "keep": text,
+            "truncate": text[: max(0, len(text) - 1)],
+            "trailing": text + " x",
+            "single_quotes": text.replace('"', "'"),
+            "spaces": f" \n{text}\t ",
+            "nan": text.replace("0", "NaN", 1),
+        }[how]
+
+    def decodes(text):
+        try:
+            json.loads(text)
+            return True
+        except ValueError:
+            return False
+
+    @settings(max_examples=8, deadline=None)
+    @given(docs=st.lists(st.tuples(values, st.sampled_from(["keep", "truncate", "trailing", "single_quotes", "spaces", "nan"])),
+                         min_size=1, max_size=30))
+    def check(docs):
+        texts = [perturb(json.dumps(v), how) for v, how in docs]
+        df = spark.createDataFrame([(t,) for t in texts], "frame string")
+        got = [r.ok for r in df.select(is_json_text("frame").alias("ok")).collect()]
+        assert got == [decodes(t) for t in texts], [t for t, g in zip(texts, got) if g != decodes(t)]
+
+    check()
