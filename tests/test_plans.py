@@ -45,3 +45,18 @@ def test_null_filter_reaches_the_scan(spark, sf001):
 def test_symbol_summary_scans_trades_once(spark, sf001):
     plan = plan_of(jobs.symbol_summary(spark, sf001))
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+def test_single_partition_exchanges_only_carry_pre_aggregated_rows(spark, sf0001):
+    from tradelake.__main__ import job_names
+
+    writers = {"bronze_ingest", "silver_upsert", "watermark_dedupe_trades", "gold_build", "mart_refresh",
+               "overwrite_table", "upsert_trades", "messages_to_silver_backfill"}
+    for name in job_names():
+        if name in writers:
+            continue
+        lines = plan_of(getattr(jobs, name)(spark, sf0001)).splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                child = lines[i + 1]
+                assert "HashAggregate" in child, f"{name}: {child.strip()}"
