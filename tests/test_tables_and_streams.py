@@ -5,6 +5,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradelake.operators import metrics
 from tradelake.plans import gold
@@ -198,3 +199,26 @@ def test_merge_on_read_equals_upserting_batch_by_batch(spark):
         assert sorted(got.collect()) == sorted(expected.collect())
 
     check()
+
+
+def test_default_triggers_run_and_stop(spark, sf001):
+    from tradelake.streaming.bronze import bronze_stream
+    from tradelake.streaming.sources import read_messages
+
+    out, checkpoint = scratch_path(spark, "bronze"), scratch_path(spark, "bronze_ck")
+    query = bronze_stream(read_messages(spark, sf001, fmt="parquet", file_glob="trade_messages.parquet"), out, checkpoint)
+    try:
+        query.processAllAvailable()
+        assert query.isActive and query.lastProgress is not None
+    finally:
+        query.stop()
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/trade_messages.parquet").count()
+
+    silver_out, silver_ck = scratch_path(spark, "silver"), scratch_path(spark, "silver_ck")
+    query = silver_stream(read_bronze_stream(spark, out), silver_out, silver_ck)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_silver(spark, silver_out).count() == spark.read.parquet(out).select(F.explode("data")).where(
+        "col.trade_id IS NOT NULL AND col.price IS NOT NULL").select("col.trade_id").distinct().count()
