@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.llm.tables import fields, map_batches, read, stored
+from tradelake.llm.tables import fields, map_batches, read, sized, stored
 
 #: A prime p with (p - 1) / 2 prime too, so that powers of 256 do not repeat within any real text.
 MODULUS = 2**120 - 8417
@@ -82,8 +82,7 @@ def _collisions(docs: DataFrame, prints: DataFrame, id_col: str, text_col: str,
     shared = prints.join(groups.where("rows > 1"), ["fingerprint", "n_bytes"]).select(
         F.col(id_col).alias("id"), "text_sha256", F.col("kept").alias("kept"))
     shared = stored(shared.distinct(), "shared-fingerprints")
-    small = shared.count() <= broadcast_rows
-    side = F.broadcast(shared) if small else shared
+    side = sized(shared, broadcast_rows)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     # an id may stand on several rows with different texts, which the digest tells apart
@@ -102,7 +101,7 @@ def _collisions(docs: DataFrame, prints: DataFrame, id_col: str, text_col: str,
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = 1 << 16,
-                     modulus: int = MODULUS, broadcast_rows: int = 1_000_000) -> DataFrame:
+                     modulus: int = MODULUS, broadcast_rows: int = 200_000) -> DataFrame:
     """Group documents with equal texts; the row with the largest id of each group stays.
 
     Returns one row per input row: its id, ``keep_id``, ``group_size``, ``kept``

@@ -52,3 +52,18 @@ def fold(doc_id: str, folds: int = 4) -> Column:
 def sampled_ids(df: DataFrame, id_col: str, most: int, seed: int = 17) -> DataFrame:
     """At most ``most`` rows, picked by a hash of the id, the same ones on every run."""
     return df.orderBy(F.xxhash64(F.lit(seed), F.col(id_col)), F.col(id_col)).limit(most)
+
+
+def text_key(text_col: str = "text") -> Column:
+    """A hash that tells apart the texts of rows which repeat an id."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
+def sized(df: DataFrame, most: int = 200_000) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it has at most ``most`` rows; otherwise Spark shuffles it."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
+def same_row(left: DataFrame, right: DataFrame, id_col: str = "doc_id", key: str = "_key") -> Column:
+    """Join condition on a document's id, NULL included, and its text's hash."""
+    return left[id_col].eqNullSafe(right[id_col]) & (left[key] == right[key])
