@@ -100,3 +100,8 @@ def pack_texts(docs: DataFrame, most_tokens: int = 1024) -> DataFrame:
     pieces = token_pieces(docs, vocabulary_file(), most_tokens).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packed(stored(pieces, "pieces"), ["doc_id", "piece", "start", "length", "ids_crc32"], most_tokens)
+
+
+def packed_sequences(spark, docs: DataFrame, folder: str) -> DataFrame:
+    """The token pieces of ``docs`` and their places in sequences, as the last stage of a pipeline."""
+    return pack_texts(docs)
