@@ -88,7 +88,7 @@ def train_nnpu(positive: np.ndarray, mixture: np.ndarray, prior: float, steps: i
 
 
 def fit_toxicity_model(docs: DataFrame, toxic_ids: DataFrame, prior: float, id_col: str = "doc_id", text_col: str = "text",
-                       most_toxic: int = 8000, most_unlabelled: int = 16000, features: int = 1000, least_evidence: float = 3.0,
+                       most_toxic: int = 3000, most_unlabelled: int = 8000, features: int = 1000, least_evidence: float = 3.0,
                        members: int = 3) -> WordModel:
     """Train ``members`` classifiers from confirmed toxic texts and unlabelled ones.
 
@@ -118,12 +118,15 @@ def fit_toxicity_model(docs: DataFrame, toxic_ids: DataFrame, prior: float, id_c
     chosen = np.argsort(-telling, kind="stable")[:features]
     chosen = chosen[telling[chosen] > least_evidence]
     place[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(lists), features + 1), np.float32)
-    x[row, place[word]] = 1
-    x = x[:, :features]
+    x = np.zeros((len(lists), features), np.float32)
+    used = place[word] < features
+    x[row[used], place[word[used]]] = 1
+    x = x[:, : max(1, len(chosen))]
     others = np.flatnonzero(~is_toxic)
     fitted = [train_nnpu(x[is_toxic], x[others[k::members] if n_other >= members else others], prior, seed=k) for k in range(members)]
-    return WordModel(place, np.vstack([np.array([w for w, _ in fitted]).T, np.zeros((1, members))]), np.array([b for _, b in fitted]))
+    weights = np.zeros((features + 1, members))
+    weights[: x.shape[1]] = np.array([w for w, _ in fitted]).T
+    return WordModel(place, weights, np.array([b for _, b in fitted]))
 
 
 def toxicity_scores(docs: DataFrame, model: WordModel, keep: list[str], text_col: str = "text", threshold: float = 0.3) -> DataFrame:
