@@ -30,7 +30,7 @@ class Encoder:
     encoded whole.
     """
 
-    def __init__(self, ranks: bytes, most: int = 400_000):
+    def __init__(self, ranks: bytes, most: int = 150_000):
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines() if line)

@@ -36,7 +36,7 @@ def texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[at[0] : at[-1]], at - at[0]
 
 
-def blocks(offsets: np.ndarray, most: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def blocks(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about ``most`` bytes each; a longer row stands alone."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
