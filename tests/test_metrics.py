@@ -5,26 +5,31 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.compare import assert_same_rows
 from tradelake.operators import marts, metrics, reports
 
 T0 = dt.datetime(2026, 9, 1, 10, 0, 0)
 SCHEMA = "symbol string, price double, qty double, side string, trade_id bigint, event_ts timestamp"
 
-FIVE = [
-    ("BTC/USD", 85000.0, 0.001, "buy", 1, T0),
-    ("BTC/USD", 85100.0, 0.002, "sell", 2, T0),
-    ("BTC/USD", 85200.0, 0.0015, "buy", 3, T0),
-    ("ETH/USD", 2700.0, 0.5, "buy", 4, T0),
-    ("ETH/USD", 2705.0, 1.0, "sell", 5, T0),
+MIXED = [
+    ("LTC/EUR", 64.0, 0.25, "sell", 11, T0),        # 16
+    ("LTC/EUR", 80.0, 0.5, "buy", 12, T0),          # 40
+    ("LTC/EUR", 72.0, 1.25, "sell", 13, T0),        # 90
+    ("DOGE/USD", 0.0000123, 0.0001, "buy", 14, T0),
+    ("DOGE/USD", 0.0000123, 0.0002, "buy", 15, T0),
+    ("XAU/USD", 4.0e6, 3.0e4, "sell", 16, T0),      # beyond 1e11
+    ("XAU/USD", 4.0e6, 1.0e4, "buy", 17, T0),
 ]
 
 
-def test_symbol_metrics_of_five_trades(spark):
-    out = {r.symbol: r for r in marts.stg_symbol_metrics(metrics.symbol_metrics(spark.createDataFrame(FIVE, SCHEMA))).collect()}
-    btc, eth = out["BTC/USD"], out["ETH/USD"]
-    assert (btc.trade_count, btc.notional_volume, btc.total_qty, btc.vwap) == (3, 383.0, 0.0045, 85111.11)
-    assert (btc.buy_count, btc.sell_count, btc.buy_sell_ratio) == (2, 1, 2.0)
-    assert (eth.trade_count, eth.notional_volume, eth.total_qty, eth.vwap, eth.buy_sell_ratio) == (2, 4055.0, 1.5, 2703.33, 1.0)
+def test_symbol_metrics_worked_out_by_hand(spark):
+    trades = spark.createDataFrame(MIXED, SCHEMA)
+    raw = {r.symbol: r for r in metrics.symbol_metrics(trades).collect()}
+    assert abs(raw["DOGE/USD"].vwap / 0.0000123 - 1) < 1e-12 and raw["DOGE/USD"].buy_sell_ratio is None
+    assert (raw["XAU/USD"].notional_volume, raw["XAU/USD"].vwap) == (1.6e11, 4.0e6)
+    ltc = {r.symbol: r for r in marts.stg_symbol_metrics(metrics.symbol_metrics(trades)).collect()}["LTC/EUR"]
+    assert (ltc.trade_count, ltc.notional_volume, ltc.total_qty, ltc.vwap) == (3, 146.0, 2.0, 73.0)
+    assert (ltc.buy_count, ltc.sell_count, ltc.buy_sell_ratio) == (1, 2, 0.5)
 
 
 def test_ratio_is_null_without_sells_and_odd_sides_count_in_neither(spark):
@@ -33,11 +38,9 @@ def test_ratio_is_null_without_sells_and_odd_sides_count_in_neither(spark):
     assert (r.trade_count, r.buy_count, r.sell_count, r.buy_sell_ratio) == (6, 2, 0, None)
 
 
-def test_notional_examples(spark):
-    rows = [(85000.00, 0.001), (2700.50, 1.5), (121.42, 10.0), (0.0, 1.0)]
-    df = metrics.with_notional(spark.createDataFrame(rows, "price double, qty double"))
-    got = [r[0] for r in df.selectExpr("round(notional, 2)").collect()]
-    assert got == [85.0, 4050.75, 1214.2, 0.0]
+def test_notional_is_price_times_quantity(spark):
+    df = metrics.with_notional(spark.createDataFrame([(0.5, 6.0), (-2.0, 0.75), (3.0, None)], "price double, qty double"))
+    assert [r.notional for r in df.collect()] == [3.0, -1.5, None]
 
 
 def test_nulls_nan_and_zero_volume(spark):
@@ -105,7 +108,7 @@ def test_results_ignore_partitioning_and_counts_roll_up(spark, rows, parts):
     df = spark.createDataFrame(data, SCHEMA)
     one = metrics.symbol_metrics(df.coalesce(1)).drop("gold_processed_at")
     many = metrics.symbol_metrics(df.repartition(parts)).drop("gold_processed_at")
-    assert sorted(one.collect(), key=repr) == sorted(many.collect(), key=repr)
+    assert_same_rows(one.collect(), many.collect())
     rpm = metrics.revenue_per_minute(df.repartition(parts))
     hourly = marts.hourly_volume(marts.stg_revenue_per_minute(rpm))
     per_symbol = {r.symbol: r.trade_count for r in one.collect()}
@@ -140,9 +143,11 @@ def test_price_outliers_against_previous_minutes(spark):
         ("A", float("nan"), 1.0, "buy", 5, m(14)),  # NaN price: outlier
         ("A", 90.0, 1.0, "buy", 6, m(40)),       # nothing in the 15 minutes before: no reference
         ("B", 50.0, 1.0, "buy", 7, m(1)),        # first trade of B: no reference
+        ("B", float("nan"), 1.0, "buy", 8, m(0)),   # NaN without a reference
+        ("A", 500.0, 1.0, "buy", 9, m(16)),      # a NaN trade two minutes before does not hide it
     ]
     out = {r.trade_id: r for r in metrics.price_outliers(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert sorted(out) == [3, 4, 5]
+    assert sorted(out) == [3, 4, 5, 8, 9]
     assert abs(out[3].reference_vwap - 101.0) < 1e-9 and abs(out[3].deviation - (120 / 101 - 1)) < 1e-12
 
 
@@ -160,23 +165,13 @@ def test_trading_gaps_within_and_across_days(spark):
     assert gaps == [("A", night + dt.timedelta(minutes=5), night + dt.timedelta(minutes=30), 24)]
 
 
-def test_exact_mean_rounds_half_away_from_zero_and_falls_back_rounded(spark):
+def test_sums_and_means_round_half_away_from_zero(spark):
     from pyspark.sql import functions as F
 
-    from tradelake.functions.numeric import exact_avg, exact_sum
+    from tradelake.functions.numeric import round_sum
 
-    df = spark.createDataFrame([("a", 0.01), ("a", 0.02), ("b", -0.01), ("b", -0.02), ("c", 1e17), ("c", 3.0)], "k string, v double")
-    got = {r.k: (r.m, r.s) for r in df.groupBy("k").agg(exact_avg("v", 2).alias("m"), exact_sum("v", 2).alias("s")).collect()}
-    assert got["a"] == (0.02, 0.03) and got["b"] == (-0.02, -0.03)
-    assert got["c"][0] == round((1e17 + 3.0) / 2, 2)
-
-
-def test_scaled_units_round_half_away_and_keep_whole_numbers(spark):
-    from tradelake.functions.numeric import scaled_units
-
-    values = [0.125, -0.125, 0.005, 2.675, 45_000_001.0, 90_000_000.5, float("nan"), float("inf"), None, 1e12]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = [r.u for r in df.select(scaled_units("v", 2).alias("u")).collect()]
-    assert got[:4] == [13, -13, 1, 268]
-    assert got[4] == 4_500_000_100 and got[5] == 9_000_000_050
-    assert got[6:9] == [None, None, None] and got[9] == 100_000_000_000_000
+    rows = [("a", 0.01), ("a", 0.02), ("b", -0.01), ("b", -0.02), ("c", float("nan")), ("d", None), ("e", 1.1), ("e", 2.205)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.m, r.s) for r in df.groupBy("k").agg(round_sum(F.avg("v"), 2).alias("m"), round_sum(F.sum("v"), 2).alias("s")).collect()}
+    assert got["a"] == (0.02, 0.03) and got["b"] == (-0.02, -0.03) and got["d"] == (None, None) and got["e"][1] == 3.31
+    assert got["c"][1] != got["c"][1]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tradelake.operators import marts, metrics
 
 
@@ -12,14 +13,13 @@ def test_rollup_paths_equal_direct_definitions(spark, data_root, scale):
 
     direct = metrics.symbol_metrics(silver).drop("gold_processed_at")
     rolled = metrics.symbol_metrics_from_rollup(rollup).drop("gold_processed_at")
-    assert direct.exceptAll(rolled).count() == 0 and rolled.exceptAll(direct).count() == 0
+    assert_same_rows(direct.collect(), rolled.collect())
 
     stg_rev = marts.stg_revenue_per_minute(metrics.revenue_per_minute(silver))
     joined = marts.symbol_summary(marts.stg_symbol_metrics(metrics.symbol_metrics(silver)), marts.revenue_span(stg_rev))
     one_pass = marts.symbol_summary_from_rollup(rollup)
     a, b = joined.drop("gold_processed_at"), one_pass.drop("gold_processed_at")
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert_same_rows(a.collect(), b.collect())
 
 
 def test_summary_plan_scans_trades_once_without_join(spark, data_root):

@@ -24,6 +24,13 @@ def test_overwrite_refuses_its_own_input_and_replaces_schema(spark):
     with pytest.raises(ValueError):
         tables.overwrite_table(spark.read.parquet(path).selectExpr("id * 2 AS id"), path)
     assert spark.read.parquet(path).count() == 5
+    blank = scratch_path(spark, "t with blank") + "/a b%20c"
+    spark.range(5).write.parquet(blank)
+    plain = blank.removeprefix("file:")
+    for name in (blank, os.path.relpath(plain), plain + "/../a b%20c/"):
+        with pytest.raises(ValueError):
+            tables.overwrite_table(spark.read.parquet(blank), name)
+    assert spark.read.parquet(blank).count() == 5
     tables.overwrite_table(spark.createDataFrame([("x",)], "name string"), path)
     assert spark.read.parquet(path).columns == ["name"]
 
@@ -39,8 +46,12 @@ def test_append_with_new_column_reads_null_for_old_rows(spark):
 def test_compaction_writes_fewer_files_elsewhere(spark):
     src, dst = scratch_path(spark, "small"), scratch_path(spark, "big")
     spark.range(1000).repartition(12).write.parquet(src)
-    tables.compact_table(spark, src, dst)
-    assert len(spark.read.parquet(dst).inputFiles()) < 12
+    spark.conf.set("spark.sql.files.minPartitionNum", "64")  # as on a cluster with many cores
+    try:
+        tables.compact_table(spark, src, dst)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert len(spark.read.parquet(dst).inputFiles()) == 1
     assert sorted(spark.read.parquet(dst).collect()) == sorted(spark.range(1000).collect())
     with pytest.raises(ValueError):
         tables.compact_table(spark, src, src)
@@ -153,7 +164,7 @@ def test_publish_stream_equals_batch(spark, sf001):
     frames = spark.read.parquet(f"{sf001}/feed_frames.parquet")
     stream = read_table_stream(spark, sf001, frames.schema, file_glob="feed_frames.parquet")
     out, checkpoint = scratch_path(spark, "topic"), scratch_path(spark, "topic_ck")
-    run_to_end(publish_messages(ingest.frames_to_messages(stream), checkpoint, fmt="parquet", path=out, trigger=None), 120)
+    run_to_end(publish_messages(ingest.frames_to_messages(stream), checkpoint, fmt="parquet", path=out, trigger=None))
     published = sorted(bytes(r.value) for r in spark.read.parquet(out).collect())
     batch = sorted(bytes(r.value) for r in ingest.frames_to_messages(frames).collect())
     assert published == batch and len(batch) > 0
@@ -175,7 +186,7 @@ def test_fold_silver_partitioned_by_date_prunes(spark):
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(one_day)
 
 
-def test_merge_on_read_equals_upserting_batch_by_batch(spark):
+def test_merge_on_read_equals_upserting_the_latest_of_all_batches(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
@@ -188,19 +199,29 @@ def test_merge_on_read_equals_upserting_batch_by_batch(spark):
     def check(base_ids, batches):
         out = scratch_path(spark, "silver")
         base = spark.createDataFrame(silver_rows(*base_ids), SILVER)
-        expected = base
+        everything = spark.createDataFrame([], SILVER)
         for n, trades in enumerate(batches):
             rows = [(i, "BTC/USD", p, 1.0, "limit", "buy", T0, T0 + dt.timedelta(seconds=k), T0, T0.date(), T0)
                     for k, (i, p) in enumerate(trades)]
             df = clean.dedupe_latest(spark.createDataFrame(rows, SILVER))
             df.write.parquet(f"{out}/batch_id={n}")
-            expected = clean.upsert(expected, df)
+            everything = everything.union(df)
+        expected = clean.upsert(base, clean.dedupe_latest(everything))
         got = read_silver(spark, out, base=base)
         assert sorted(got.collect()) == sorted(expected.collect())
 
     check()
 
 
+def test_an_older_trade_in_a_later_batch_does_not_win(spark):
+    out = scratch_path(spark, "silver")
+    newer, older = (spark.createDataFrame([(7, "BTC/USD", p, 1.0, "limit", "buy", T0, T0, T0 + dt.timedelta(minutes=m), T0.date(), T0)], SILVER)
+                    for p, m in ((2.0, 5), (1.0, 0)))
+    newer.write.parquet(f"{out}/batch_id=0")
+    older.write.parquet(f"{out}/batch_id=1")
+    assert [r.price for r in read_silver(spark, out).collect()] == [2.0]
+
+
 def test_default_triggers_run_and_stop(spark, sf001):
     from tradelake.streaming.bronze import bronze_stream
     from tradelake.streaming.sources import read_messages

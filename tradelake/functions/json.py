@@ -6,8 +6,8 @@ strings, numbers, ``true``, ``false``, ``null``, and the bare numbers ``NaN``,
 ``Infinity`` and ``-Infinity``. Single quotes, truncation and trailing text fail.
 
 Spark's parser stops after the first value, so the text is wrapped in brackets
-and parsed as an array: trailing text then breaks the array, and a valid frame
-gives exactly one element. Objects with a repeated key count as JSON, the last
+with a marker after it and parsed as an array: a valid frame gives exactly two
+elements, the marker last, and trailing text breaks that. Objects with a repeated key count as JSON, the last
 value winning, when ``spark.sql.variant.allowDuplicateKeys`` is true (as
 ``session.local_session`` sets it); otherwise Spark rejects them.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARKER = "end of frame"
 _STRICT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
@@ -24,16 +25,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _as_array(text: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", _STRICT)
-
-
-def is_json_text(text: Column | str) -> Column:
-    """True when the text is one complete JSON value; false otherwise, NULL text included."""
-    return F.coalesce(F.size(_as_array(_col(text))) == 1, F.lit(False))
+def _parsed(text: Column) -> Column:
+    """An array of the text's value and the marker, if the text is one complete value."""
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))
+    return F.when(~text.rlike(r"^\s*[+-]INF\s*$"), F.from_json(wrapped, "array<variant>", _STRICT))
 
 
 def json_document(text: Column | str) -> Column:
     """The parsed JSON value as a VARIANT, or NULL when the text is not one JSON value."""
-    arr = _as_array(_col(text))
-    return F.when(F.size(arr) == 1, F.get(arr, 0))
+    parts = _parsed(_col(text))
+    marked = F.try_variant_get(F.try_element_at(parts, F.lit(2)), "$", "string") == _MARKER
+    return F.when((F.size(parts) == 2) & marked, F.get(parts, 0))
+
+
+def is_json_text(text: Column | str) -> Column:
+    """True when the text is one complete JSON value; false otherwise, NULL text included."""
+    return json_document(text).isNotNull()

@@ -1,12 +1,12 @@
-"""Money arithmetic: rounding, exact sums and guarded division."""
+"""Money arithmetic: rounding and guarded division."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Places at which trade notionals and quantities are summed.
-TRADE_SCALE = 8
+# Places that a sum of money is settled at before it is rounded to cents.
+SETTLED = 8
 
 
 def _col(c: Column | str) -> Column:
@@ -28,91 +28,11 @@ def safe_divide(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
-def scaled_units(c: Column | str, scale: int) -> Column:
-    """The value in units of ``10**-scale``, rounded half away from zero, as a long.
+def round_sum(c: Column | str, scale: int) -> Column:
+    """Round a sum or mean of money half away from zero.
 
-    NULL for NULL, NaN, infinite or out-of-range values. Computed on doubles
-    and summed as longs, it stays inside generated code, unlike decimal
-    arithmetic at 38 digits.
+    Adding doubles in another order moves the last binary digits. Rounding to
+    ``SETTLED`` places first removes them, so an amount that ends on a half
+    always rounds the same way. NULL, NaN and infinite sums are kept.
     """
-    x = _col(c)
-    m = x * F.lit(10.0**scale)
-    in_range = ~F.isnan(x) & (F.abs(m) < F.lit(9.0e18))
-    # From 2**52 on every double is a whole number, and adding 0.5 could round up.
-    whole = F.abs(m) >= F.lit(float(2**52))
-    half_up = F.when(m >= 0, F.floor(m + 0.5)).otherwise(-F.floor(-m + 0.5))
-    return F.when(in_range, F.when(whole, m.cast("long")).otherwise(half_up))
-
-
-def exact_sum(c: Column | str, scale: int) -> Column:
-    """Aggregate: sum of doubles taken at ``scale`` decimal places, returned as a double.
-
-    Each value is rounded half away from zero to ``scale`` places and the
-    integer units are summed exactly, so the result does not depend on how
-    partitions are combined and a money total never drifts below a half cent.
-    A NaN, an infinite value or a sum beyond the long range falls back to the
-    double sum, which is NaN or infinite as it should be. NULLs are skipped
-    and an all-NULL group gives NULL.
-    """
-    x = _col(c)
-    units = scaled_units(x, scale)
-    total = F.try_sum(units)
-    unrepresentable = F.count_if(x.isNotNull() & units.isNull()) > 0
-    overflow = total.isNull() & (F.count(x) > 0)
-    return F.when(unrepresentable | overflow, F.sum(x)).otherwise(total.cast("double") / F.lit(10.0**scale))
-
-
-def exact_avg(c: Column | str, scale: int) -> Column:
-    """Aggregate: mean of doubles taken at ``scale`` places, rounded half away from zero to ``scale`` places.
-
-    The mean of the integer units is rounded with integer arithmetic, so a
-    mean that sits exactly on a half unit always rounds away from zero. NaN,
-    infinite or out-of-range inputs fall back to the double mean; NULLs are
-    skipped.
-    """
-    x = _col(c)
-    units = scaled_units(x, scale)
-    total, n = F.try_sum(units), F.count(units)
-    twice = F.try_add(F.try_multiply(F.abs(total), F.lit(2)), n)
-    divisor = F.greatest(n * 2, F.lit(1))
-    rounded = (twice - F.pmod(twice, divisor)) / divisor
-    value = F.signum(total) * rounded / F.lit(10.0**scale)
-    unrepresentable = F.count_if(x.isNotNull() & units.isNull()) > 0
-    too_large = twice.isNull() & (n > 0)
-    fallback = F.round(F.avg(x), scale)
-    return F.when(unrepresentable | too_large, fallback).when(n > 0, value)
-
-
-def exact_sum_parts(c: Column | str, scale: int, name: str) -> list[Column]:
-    """Aggregates: the mergeable parts of ``exact_sum`` as columns ``<name>_units/_dbl/_bad/_n``.
-
-    Partial results kept in a table or an intermediate aggregate can be
-    combined again with ``merge_sum_parts`` and turned into the value with
-    ``sum_parts_value(name, scale)``; the result equals ``exact_sum`` over all rows.
-    """
-    x = _col(c)
-    units = scaled_units(x, scale)
-    return [
-        F.try_sum(units).alias(f"{name}_units"),
-        F.sum(x).alias(f"{name}_dbl"),
-        F.count_if(x.isNotNull() & units.isNull()).alias(f"{name}_bad"),
-        F.count(x).alias(f"{name}_n"),
-    ]
-
-
-def merge_sum_parts(name: str) -> list[Column]:
-    """Aggregates: combine parts made by ``exact_sum_parts`` over coarser groups."""
-    units, n = F.col(f"{name}_units"), F.col(f"{name}_n")
-    return [
-        F.try_sum(units).alias(f"{name}_units"),
-        F.sum(f"{name}_dbl").alias(f"{name}_dbl"),
-        (F.sum(f"{name}_bad") + F.count_if(units.isNull() & (n > 0))).alias(f"{name}_bad"),
-        F.sum(n).alias(f"{name}_n"),
-    ]
-
-
-def sum_parts_value(name: str, scale: int) -> Column:
-    """The double value of combined sum parts, as ``exact_sum`` would give it."""
-    units, n = F.col(f"{name}_units"), F.col(f"{name}_n")
-    fallback = (F.col(f"{name}_bad") > 0) | (units.isNull() & (n > 0))
-    return F.when(fallback, F.col(f"{name}_dbl")).otherwise(units.cast("double") / F.lit(10.0**scale))
+    return F.round(F.round(_col(c), SETTLED), scale)

@@ -44,10 +44,11 @@ def utc_date(ts: Column | str) -> Column:
 def parse_wire_timestamp(text: Column | str) -> Column:
     """Read the exchange's ISO-8601 text (``2026-09-14T12:34:56.789012Z``) as an instant.
 
-    Microseconds are kept; text that is not a timestamp gives NULL instead of
-    failing the job.
+    Microseconds are kept. Text that lacks a full date, a time or a zone gives
+    NULL, as does any other text.
     """
-    return F.try_to_timestamp(_col(text))
+    full = _col(text).rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|UTC|[+-]\d{2}(:?\d{2})?)\s*$")
+    return F.when(full, F.try_to_timestamp(_col(text)))
 
 
 def run_time(now: dt.datetime | None) -> Column:

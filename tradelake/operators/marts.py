@@ -12,15 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.numeric import (
-    TRADE_SCALE,
-    exact_avg,
-    exact_sum,
-    merge_sum_parts,
-    round_half_up,
-    safe_divide,
-    sum_parts_value,
-)
+from tradelake.functions.numeric import round_half_up, round_sum, safe_divide
 from tradelake.functions.time import run_time, utc_hour
 
 
@@ -46,7 +38,7 @@ def stg_revenue_per_minute(revenue: DataFrame) -> DataFrame:
     return revenue.select(
         "symbol",
         F.col("minute").alias("revenue_minute"),
-        round_half_up("notional_volume", 2).alias("notional_volume"),
+        round_sum("notional_volume", 2).alias("notional_volume"),
         "trade_count",
         round_half_up("total_qty", 8).alias("total_qty"),
         "gold_processed_at",
@@ -58,7 +50,7 @@ def stg_symbol_metrics(metrics: DataFrame) -> DataFrame:
     return metrics.select(
         "symbol",
         "trade_count",
-        round_half_up("notional_volume", 2).alias("notional_volume"),
+        round_sum("notional_volume", 2).alias("notional_volume"),
         round_half_up("total_qty", 8).alias("total_qty"),
         round_half_up("vwap", 2).alias("vwap"),
         "buy_count",
@@ -71,7 +63,7 @@ def stg_symbol_metrics(metrics: DataFrame) -> DataFrame:
 def revenue_span(stg_revenue: DataFrame) -> DataFrame:
     """Per symbol: total of the rounded per-minute revenue, rounded again, and the first and last minute."""
     return stg_revenue.groupBy("symbol").agg(
-        round_half_up(exact_sum("notional_volume", 2), 2).alias("total_revenue"),
+        round_sum(F.sum("notional_volume"), 2).alias("total_revenue"),
         F.min("revenue_minute").alias("first_minute"),
         F.max("revenue_minute").alias("last_minute"),
     )
@@ -105,14 +97,14 @@ def symbol_rollup(rollup: DataFrame) -> DataFrame:
     One row per symbol, from which both the symbol metrics and the symbol
     summary mart are finished.
     """
-    minute_revenue = round_half_up(sum_parts_value("notional", TRADE_SCALE), 2)
+    minute_revenue = round_sum("notional_volume", 2)
     return rollup.withColumn("_minute_revenue", minute_revenue).groupBy("symbol").agg(
         F.sum("trade_count").alias("trade_count"),
-        *merge_sum_parts("notional"),
-        *merge_sum_parts("qty"),
+        F.sum("notional_volume").alias("notional_volume"),
+        F.sum("total_qty").alias("total_qty"),
         F.sum("buy_count").alias("buy_count"),
         F.sum("sell_count").alias("sell_count"),
-        exact_sum("_minute_revenue", 2).alias("_revenue"),
+        F.sum("_minute_revenue").alias("_revenue"),
         F.min("minute").alias("_first"),
         F.max("minute").alias("_last"),
     )
@@ -120,16 +112,15 @@ def symbol_rollup(rollup: DataFrame) -> DataFrame:
 
 def summary_from_symbol_rollup(per_symbol: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """The symbol summary mart finished from ``symbol_rollup``."""
-    notional, qty = sum_parts_value("notional", TRADE_SCALE), sum_parts_value("qty", TRADE_SCALE)
     known = F.col("symbol").isNotNull()
     return per_symbol.select(
         "symbol",
         "trade_count",
-        round_half_up(safe_divide(notional, qty), 2).alias("vwap"),
+        round_half_up(safe_divide("notional_volume", "total_qty"), 2).alias("vwap"),
         "buy_count",
         "sell_count",
         round_half_up(safe_divide(F.col("buy_count"), F.col("sell_count")), 4).alias("buy_sell_ratio"),
-        F.when(known, round_half_up("_revenue", 2)).alias("total_revenue"),
+        F.when(known, round_sum("_revenue", 2)).alias("total_revenue"),
         F.when(known, F.col("_first")).alias("first_minute"),
         F.when(known, F.col("_last")).alias("last_minute"),
         run_time(now).alias("gold_processed_at"),
@@ -154,7 +145,7 @@ def hourly_volume(stg_revenue: DataFrame) -> DataFrame:
     """
     v = "notional_volume"
     return stg_revenue.groupBy("symbol", utc_hour("revenue_minute").alias("hour")).agg(
-        round_half_up(exact_sum(v, 2), 2).alias("hourly_notional_volume"),
+        round_sum(F.sum(v), 2).alias("hourly_notional_volume"),
         F.sum("trade_count").alias("hourly_trade_count"),
-        exact_avg(v, 2).alias("avg_per_minute_volume"),
+        round_sum(F.avg(v), 2).alias("avg_per_minute_volume"),
     )

@@ -14,14 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.numeric import (
-    TRADE_SCALE,
-    exact_sum,
-    exact_sum_parts,
-    merge_sum_parts,
-    safe_divide,
-    sum_parts_value,
-)
+from tradelake.functions.numeric import safe_divide
 from tradelake.functions.time import run_time, utc_minute
 
 TOP_TRADES = 100
@@ -39,12 +32,12 @@ def with_notional(trades: DataFrame) -> DataFrame:
 
 def notional_sum() -> Column:
     """Aggregate: summed notional of the rows with a quantity; NaN if any of them has a NaN price."""
-    return exact_sum(notional(), TRADE_SCALE)
+    return F.sum(notional())
 
 
 def qty_sum() -> Column:
     """Aggregate: summed quantity; NULL when every quantity is NULL."""
-    return exact_sum(F.col("qty"), TRADE_SCALE)
+    return F.sum("qty")
 
 
 def vwap() -> Column:
@@ -75,8 +68,8 @@ def minute_rollup(trades: DataFrame) -> DataFrame:
     """
     return trades.groupBy("symbol", utc_minute("event_ts").alias("minute")).agg(
         F.count(F.lit(1)).alias("trade_count"),
-        *exact_sum_parts(notional(), TRADE_SCALE, "notional"),
-        *exact_sum_parts(F.col("qty"), TRADE_SCALE, "qty"),
+        notional_sum().alias("notional_volume"),
+        qty_sum().alias("total_qty"),
         *side_counts(),
     )
 
@@ -86,22 +79,21 @@ def revenue_from_rollup(rollup: DataFrame, now: dt.datetime | None = None) -> Da
     return rollup.select(
         "symbol",
         "minute",
-        sum_parts_value("notional", TRADE_SCALE).alias("notional_volume"),
+        "notional_volume",
         "trade_count",
-        sum_parts_value("qty", TRADE_SCALE).alias("total_qty"),
+        "total_qty",
         run_time(now).alias("gold_processed_at"),
     )
 
 
 def metrics_from_merged(merged: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Symbol metrics finished from per-symbol merged parts (``merge_sum_parts`` columns and counts)."""
-    n, q = sum_parts_value("notional", TRADE_SCALE), sum_parts_value("qty", TRADE_SCALE)
+    """Symbol metrics finished from per-symbol merged parts (summed notional, quantity and counts)."""
     return merged.select(
         "symbol",
         "trade_count",
-        n.alias("notional_volume"),
-        q.alias("total_qty"),
-        safe_divide(n, q).alias("vwap"),
+        "notional_volume",
+        "total_qty",
+        safe_divide("notional_volume", "total_qty").alias("vwap"),
         "buy_count",
         "sell_count",
         buy_sell_ratio().alias("buy_sell_ratio"),
@@ -113,8 +105,8 @@ def symbol_metrics_from_rollup(rollup: DataFrame, now: dt.datetime | None = None
     """Symbol metrics finished from ``minute_rollup``, equal to ``symbol_metrics`` of the trades."""
     merged = rollup.groupBy("symbol").agg(
         F.sum("trade_count").alias("trade_count"),
-        *merge_sum_parts("notional"),
-        *merge_sum_parts("qty"),
+        F.sum("notional_volume").alias("notional_volume"),
+        F.sum("total_qty").alias("total_qty"),
         F.sum("buy_count").alias("buy_count"),
         F.sum("sell_count").alias("sell_count"),
     )
@@ -193,28 +185,21 @@ def price_outliers(
     per-minute rollup row is sent to the minutes it is history for, so the
     rolling sums are plain grouped sums: no symbol's history goes through one
     task. Trades with no reference (no earlier volume) or a zero reference are
-    not listed; a NaN price always is.
+    not listed; a NaN price always is, and never enters a reference.
     """
-    rollup = minute_rollup(trades).select("symbol", "minute", "notional_units", "notional_bad", "qty_units", "qty_bad")
+    rollup = minute_rollup(trades.where(~F.isnan(notional()))).select("symbol", "minute", "notional_volume", "total_qty")
     ahead = F.explode(F.sequence(F.lit(1), F.lit(lookback_minutes))).alias("_ahead")
     history = (
         rollup.where(F.col("symbol").isNotNull() & F.col("minute").isNotNull())
         .select("*", ahead)
         .withColumn("minute", F.col("minute") + F.make_interval(mins=F.col("_ahead")))
         .groupBy("symbol", "minute")
-        .agg(
-            F.try_sum("notional_units").alias("_n"),
-            F.try_sum("qty_units").alias("_q"),
-            F.sum(F.col("notional_bad") + F.col("qty_bad")).alias("_bad"),
-        )
-        .where((F.col("_bad") == 0) & F.col("_n").isNotNull() & F.col("_q").isNotNull())
-        .select("symbol", "minute", safe_divide(F.col("_n"), F.col("_q")).alias("reference_vwap"))
-        .where(F.col("reference_vwap").isNotNull())
+        .agg(safe_divide(F.sum("notional_volume"), F.sum("total_qty")).alias("reference_vwap"))
     )
     priced = trades.select("trade_id", "symbol", "event_ts", "price", utc_minute("event_ts").alias("minute"))
     deviation = safe_divide(F.col("price"), F.col("reference_vwap")) - 1
     return (
-        priced.join(history, ["symbol", "minute"])
+        priced.join(history, ["symbol", "minute"], "left")
         .select("trade_id", "symbol", "event_ts", "price", "reference_vwap", deviation.alias("deviation"))
-        .where(F.abs(F.col("deviation")) > threshold)
+        .where(F.isnan("price") | (F.abs(F.col("deviation")) > threshold))
     )

@@ -1,9 +1,9 @@
 WITH rpm AS (
     SELECT symbol,
            timezone('UTC', date_trunc('minute', timezone('UTC', event_ts))) AS minute,
-           CASE WHEN bool_or(lower(CAST(price * qty AS VARCHAR)) IN ('nan', '-nan')) THEN 'NaN'::DOUBLE ELSE CAST(SUM(TRY_CAST(price * qty AS DECIMAL(38,8))) AS DOUBLE) END AS notional_volume,
+           CASE WHEN bool_or(lower(CAST(price * qty AS VARCHAR)) IN ('nan', '-nan')) THEN 'NaN'::DOUBLE ELSE SUM(price * qty) END AS notional_volume,
            COUNT(*)::BIGINT AS trade_count,
-           CAST(SUM(TRY_CAST(qty AS DECIMAL(38,8))) AS DOUBLE) AS total_qty
+           SUM(qty) AS total_qty
     FROM silver_trades
     GROUP BY 1, 2
 )

@@ -1,35 +1,25 @@
 WITH rollup AS (
     SELECT symbol,
            timezone('UTC', date_trunc('minute', timezone('UTC', event_ts))) AS minute,
-           SUM(TRY_CAST(price * qty AS DECIMAL(38,8))) AS n,
-           SUM(TRY_CAST(qty AS DECIMAL(38,8))) AS q,
-           COUNT(*) FILTER (WHERE price * qty IS NOT NULL
-                            AND (lower(CAST(price * qty AS VARCHAR)) IN ('nan', '-nan') OR NOT abs(price * qty) * 1e8 < 9e18))
-         + COUNT(*) FILTER (WHERE qty IS NOT NULL
-                            AND (lower(CAST(qty AS VARCHAR)) IN ('nan', '-nan') OR NOT abs(qty) * 1e8 < 9e18)) AS bad
+           SUM(price * qty) AS n,
+           SUM(qty) AS q
     FROM silver_trades
-    WHERE symbol IS NOT NULL AND event_ts IS NOT NULL
+    WHERE symbol IS NOT NULL AND event_ts IS NOT NULL AND lower(CAST(price * qty AS VARCHAR)) NOT IN ('nan', '-nan')
     GROUP BY 1, 2
 ),
-history AS (
-    SELECT t.symbol, t.minute, SUM(r.n) AS n, SUM(r.q) AS q, SUM(r.bad) AS bad
-    FROM (SELECT DISTINCT symbol, minute FROM rollup) AS t
+priced AS (
+    SELECT trade_id, symbol, event_ts, price, timezone('UTC', date_trunc('minute', timezone('UTC', event_ts))) AS minute
+    FROM silver_trades
+),
+reference AS (
+    SELECT t.symbol, t.minute, SUM(r.n) / NULLIF(SUM(r.q), 0) AS reference_vwap
+    FROM (SELECT DISTINCT symbol, minute FROM priced) AS t
     JOIN rollup AS r
       ON r.symbol = t.symbol AND r.minute >= t.minute - INTERVAL 15 MINUTE AND r.minute < t.minute
     GROUP BY 1, 2
-),
-reference AS (
-    SELECT symbol, minute, CAST(n AS DOUBLE) / NULLIF(CAST(q AS DOUBLE), 0) AS reference_vwap
-    FROM history
-    WHERE bad = 0 AND n IS NOT NULL AND q IS NOT NULL
-),
-priced AS (
-    SELECT s.trade_id, s.symbol, s.event_ts, s.price, r.reference_vwap,
-           s.price / NULLIF(r.reference_vwap, 0) - 1 AS deviation
-    FROM silver_trades AS s
-    JOIN reference AS r
-      ON r.symbol = s.symbol AND r.minute = timezone('UTC', date_trunc('minute', timezone('UTC', s.event_ts)))
-    WHERE r.reference_vwap IS NOT NULL
 )
-SELECT * FROM priced
-WHERE lower(CAST(price AS VARCHAR)) IN ('nan', '-nan') OR abs(deviation) > 0.05
+SELECT p.trade_id, p.symbol, p.event_ts, p.price, r.reference_vwap,
+       p.price / NULLIF(r.reference_vwap, 0) - 1 AS deviation
+FROM priced AS p
+LEFT JOIN reference AS r ON r.symbol = p.symbol AND r.minute = p.minute
+WHERE lower(CAST(p.price AS VARCHAR)) IN ('nan', '-nan') OR abs(p.price / NULLIF(r.reference_vwap, 0) - 1) > 0.05

@@ -2,7 +2,7 @@ WITH t AS (
     SELECT symbol, timezone('UTC', date_trunc('minute', timezone('UTC', event_ts))) AS minute, price, qty FROM silver_trades
 )
 SELECT symbol, minute,
-       (CASE WHEN bool_or(lower(CAST(price * qty AS VARCHAR)) IN ('nan', '-nan')) THEN 'NaN'::DOUBLE ELSE CAST(SUM(TRY_CAST(price * qty AS DECIMAL(38,8))) AS DOUBLE) END) / NULLIF(CAST(SUM(TRY_CAST(qty AS DECIMAL(38,8))) AS DOUBLE), 0) AS vwap,
-       CAST(SUM(TRY_CAST(qty AS DECIMAL(38,8))) AS DOUBLE) AS total_qty
+       (CASE WHEN bool_or(lower(CAST(price * qty AS VARCHAR)) IN ('nan', '-nan')) THEN 'NaN'::DOUBLE ELSE SUM(price * qty) END) / NULLIF(SUM(qty), 0) AS vwap,
+       SUM(qty) AS total_qty
 FROM t
 GROUP BY symbol, minute

@@ -8,6 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import posixpath
+import re
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +29,19 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", merge_schem
 
 
 def _location(path: str) -> str:
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    return path.rstrip("/")
+    """An absolute form of a path or URI, in which two names of one place are equal."""
+    uri = re.match(r"([A-Za-z][A-Za-z0-9+.-]+):(?://([^/]*))?(/.*)", path)
+    if not uri:
+        return os.path.abspath(path)
+    scheme, host, place = uri[1], uri[2] or "", "/" + posixpath.normpath(uri[3]).lstrip("/")
+    return place if scheme == "file" else f"{scheme}://{host}{place}"
 
 
 def _reads_from(df: DataFrame, path: str) -> bool:
+    """Whether the plan reads files under ``path``; Spark gives their names percent-encoded."""
     target = _location(path)
-    return any(f == target or f.startswith(target + "/") for f in map(_location, df.inputFiles()))
+    files = (_location(unquote(f)) for f in df.inputFiles())
+    return any(f == target or f.startswith(target.rstrip("/") + "/") for f in files)
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
@@ -62,23 +71,19 @@ def compact_table(
     spark: SparkSession,
     src: str,
     dst: str,
-    max_file_bytes: int | None = None,
     history: str | None = None,
     table_name: str | None = None,
 ) -> None:
     """Rewrite a table's many small files into few large ones at ``dst``, rows unchanged.
 
-    The scan already packs small files into read partitions of up to
-    ``spark.sql.files.maxPartitionBytes``; writing each partition as one file
-    compacts the table without a shuffle. With ``history``, an ``OPTIMIZE``
+    Spark rebalances the rows into partitions of
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so the number of files
+    follows from the table's size and not from the cores that read it. With ``history``, an ``OPTIMIZE``
     commit of ``table_name`` is recorded.
     """
     if src.rstrip("/") == dst.rstrip("/"):
         raise ValueError("compaction must write to a new location")
-    reader = spark.read
-    if max_file_bytes:
-        reader = reader.option("maxPartitionBytes", str(max_file_bytes))
-    reader.parquet(src).write.mode("errorifexists").parquet(dst)
+    spark.read.parquet(src).hint("rebalance").write.mode("errorifexists").parquet(dst)
     if history:
         files = {"numFilesBefore": len(spark.read.parquet(src).inputFiles()),
                  "numFilesAfter": len(spark.read.parquet(dst).inputFiles())}
