@@ -28,13 +28,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: T.StructType) -> DataFrame:
-    """Apply ``function`` to each Arrow batch of ``df``."""
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: T.StructType, rows: int = 1000) -> DataFrame:
+    """Apply ``function`` to the rows of ``df``, at most ``rows`` at a time, which bounds the memory of a Python worker."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
+            for first in range(0, batch.num_rows, rows):
+                yield function(batch.slice(first, rows))
 
     return df.mapInArrow(run, schema)
 
