@@ -67,10 +67,9 @@ def test_previews_are_taken_from_the_tables(spark, sf001):
     assert sm.exceptAll(metrics).count() == 0
 
 
-def test_watermark_dedupe_keeps_one_row_per_trade(spark, sf001):
-    out = jobs.watermark_dedupe_trades(spark, sf001)
-    assert out.count() == out.select("trade_id").distinct().count() > 0
-    assert out.select("trade_id").exceptAll(jobs.stamp_trades(spark, sf001).select("trade_id")).count() == 0
+def test_published_frames_are_the_accepted_ones(spark, sf001):
+    accepted = ingest.frames_to_messages(spark.read.parquet(f"{sf001}/feed_frames.parquet"))
+    assert same_rows(jobs.publish_trade_frames(spark, sf001), accepted)
 
 
 def test_gold_build_counts_match_the_queries(spark, sf001):

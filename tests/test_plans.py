@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+from tradelake.operators import ingest, marts
 from tradelake.plans import jobs
 
 
@@ -25,8 +26,11 @@ def test_top_trades_is_a_top_k_not_a_sort(spark, sf001):
 
 
 def test_aggregates_are_two_phase_and_stay_in_the_jvm(spark, sf001):
-    for name in ("revenue_per_minute", "symbol_metrics", "symbol_summary", "hourly_volume", "daily_symbol_metrics"):
-        plan = plan_of(getattr(jobs, name)(spark, sf001))
+    frames = {name: getattr(jobs, name)(spark, sf001) for name in ("revenue_per_minute", "symbol_metrics", "daily_symbol_metrics")}
+    frames["symbol_summary"] = jobs.summary_of_trades(jobs.table(spark, sf001, "silver_trades"))
+    frames["hourly_volume"] = marts.hourly_volume(jobs.stg_revenue_per_minute(spark, sf001))
+    for name, df in frames.items():
+        plan = plan_of(df)
         assert "partial_" in plan, name
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
@@ -43,14 +47,25 @@ def test_null_filter_reaches_the_scan(spark, sf001):
 
 
 def test_symbol_summary_scans_trades_once(spark, sf001):
-    plan = plan_of(jobs.symbol_summary(spark, sf001))
+    plan = plan_of(jobs.summary_of_trades(jobs.table(spark, sf001, "silver_trades")))
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
 
 
+def test_each_text_is_parsed_once(spark, sf001):
+    def parses(df):
+        return sum(line.count("from_json(") for line in plan_of(df).splitlines() if "FileScan" not in line)
+
+    frames, messages = (jobs.table(spark, sf001, name) for name in ("feed_frames", "trade_messages"))
+    for df in (ingest.filter_trade_events(frames), ingest.frames_to_messages(frames), ingest.feed_health_by_hour(frames)):
+        assert parses(df) == 1
+    # once to check that the text is one JSON value, once for its fields
+    assert parses(ingest.parse_envelopes(ingest.decode_messages(messages))) == 2
+
+
 def test_single_partition_exchanges_only_carry_pre_aggregated_rows(spark, sf0001):
     from tradelake.__main__ import job_names
 
-    writers = {"bronze_ingest", "silver_upsert", "watermark_dedupe_trades", "gold_build", "mart_refresh",
+    writers = {"bronze_ingest", "silver_upsert", "gold_build", "mart_refresh",
                "overwrite_table", "upsert_trades", "messages_to_silver_backfill"}
     for name in job_names():
         if name in writers:

@@ -14,6 +14,8 @@ value winning, when ``spark.sql.variant.allowDuplicateKeys`` is true (as
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _parsed(text: Column) -> Column:
     """An array of the text's value and the marker, if the text is one complete value."""
     wrapped = F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))
@@ -33,9 +40,12 @@ def _parsed(text: Column) -> Column:
 
 def json_document(text: Column | str) -> Column:
     """The parsed JSON value as a VARIANT, or NULL when the text is not one JSON value."""
-    parts = _parsed(_col(text))
-    marked = F.try_variant_get(F.try_element_at(parts, F.lit(2)), "$", "string") == _MARKER
-    return F.when((F.size(parts) == 2) & marked, F.get(parts, 0))
+
+    def value(parts: Column) -> Column:
+        marked = F.try_variant_get(F.try_element_at(parts, F.lit(2)), "$", "string") == _MARKER
+        return F.when((F.size(parts) == 2) & marked, F.get(parts, F.lit(0)))
+
+    return once(_parsed(_col(text)), value)
 
 
 def is_json_text(text: Column | str) -> Column:

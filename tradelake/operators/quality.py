@@ -94,33 +94,47 @@ def not_null_checks(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def accepted_value_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """Values outside the accepted lists as ``column_name, value, rows``."""
-    parts = [
-        check_accepted_values(tables[t], c, values).select(
-            F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), "rows"
-        )
-        for t, c, rule, values in RULES
-        if rule == "accepted_values"
-    ]
+    """Values outside the accepted lists as ``column_name, value, rows``; each table is counted once for all its rules."""
+    by_table: dict[str, dict] = {}
+    for t, c, rule, values in RULES:
+        if rule == "accepted_values":
+            by_table.setdefault(t, {})[c] = values
+    parts = []
+    for t, accepted in by_table.items():
+        counts = tables[t].groupBy(*accepted).agg(F.count(F.lit(1)).alias("_rows"))
+        found = F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.when(~F.col(c).isin(*values), F.col(c)).cast("string").alias("value"), "_rows")
+            for c, values in accepted.items()
+        ]))
+        parts.append(counts.select(found).where("value IS NOT NULL").groupBy("column_name", "value").agg(F.sum("_rows").alias("rows")))
     return _union(parts)
 
 
 def _table_failures(df: DataFrame, table: str, rules) -> DataFrame:
-    """Failure counts of all rules on one table: one aggregation, plus a group-by per unique rule."""
+    """Failure counts of all rules on one table: one aggregation, plus a group-by per unique rule.
+
+    Rows are first counted per combination of the few values that accepted-value
+    columns have; the other counts follow from that small result.
+    """
+    combined = df.groupBy(*[c for c, rule, _ in rules if rule == "accepted_values"]).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c, rule, _ in rules if rule == "not_null"],
+    )
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
     single = []
     for column, rule, values in rules:
         if rule == "not_null":
-            single.append((column, rule, F.count_if(F.col(column).isNull())))
+            single.append((column, rule, total(f"_null_{column}")))
         elif rule == "accepted_values":
             c = F.col(column)
             single.append((column, rule, F.count_distinct(F.when(~c.isin(*values), c))))
         elif rule == "min_rows":
-            single.append((column, rule, F.when(F.count(F.lit(1)) == 0, 1).otherwise(0)))
+            single.append((column, rule, F.when(total("_rows") == 0, 1).otherwise(0)))
         elif rule != "unique":
             raise ValueError(f"unknown rule {rule}")
     parts = []
     if single:
-        counts = df.agg(*[expr.cast("bigint").alias(f"_{i}") for i, (_, _, expr) in enumerate(single)])
+        counts = combined.agg(*[expr.cast("bigint").alias(f"_{i}") for i, (_, _, expr) in enumerate(single)])
         stacked = F.inline(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule"), F.col(f"_{i}").alias("failures"))
             for i, (c, r, _) in enumerate(single)

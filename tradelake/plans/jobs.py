@@ -19,8 +19,8 @@ from tradelake.plans import marts as mart_plan
 from tradelake.session import scratch_path, scratch_root
 from tradelake.sources import tables
 from tradelake.streaming.bronze import bronze_stream
-from tradelake.streaming.silver import read_bronze_stream, read_silver, silver_stream, silver_trades_stream
-from tradelake.streaming.sources import read_messages, run_to_end, trigger_args
+from tradelake.streaming.silver import read_bronze_stream, read_silver, silver_stream
+from tradelake.streaming.sources import publish_messages, read_messages, read_table_stream, run_to_end
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,8 +50,12 @@ def filter_trade_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_trade_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted socket frames as unkeyed UTF-8 broker messages."""
-    return ingest.frames_to_messages(table(spark, folder, "feed_frames"))
+    """Publish the accepted socket frames as unkeyed UTF-8 messages to a topic kept as files, and read it back."""
+    topic, checkpoint = scratch_path(spark, "topic"), scratch_path(spark, "topic_checkpoint")
+    schema = table(spark, folder, "feed_frames").schema
+    frames = read_table_stream(spark, folder, schema, file_glob="feed_frames.parquet")
+    run_to_end(publish_messages(ingest.frames_to_messages(frames), checkpoint, fmt="parquet", path=topic, trigger=None))
+    return spark.read.parquet(topic)
 
 
 def feed_health_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,9 +133,8 @@ def messages_trades(spark: SparkSession, folder: str, now: dt.datetime | None =
 
 def messages_to_silver_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: the whole broker topic upserted into the cleaned table, written to a new location."""
-    trades = messages_clean_trades(spark, folder)
-    merged = clean.upsert(_silver(spark, folder), clean.dedupe_latest(trades), source_keys=trades)
-    return _write_and_read(merged, "silver_backfill")
+    trades = _write_and_read(messages_trades(spark, folder), "backfill_trades")
+    return _write_and_read(clean.upsert(_silver(spark, folder), trades), "silver_backfill")
 
 
 def summary_of_trades(trades: DataFrame, now: dt.datetime | None = None) -> DataFrame:
@@ -206,13 +209,13 @@ def revenue_span(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The symbol summary mart over the cleaned trades."""
-    return summary_of_trades(_silver(spark, folder))
+    """The symbol summary mart over the cleaned trades, stored and read back."""
+    return _write_and_read(summary_of_trades(_silver(spark, folder)), "symbol_summary")
 
 
 def hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly volume mart over the cleaned trades."""
-    return marts.hourly_volume(stg_revenue_per_minute(spark, folder))
+    """The hourly volume mart over the cleaned trades, stored and read back."""
+    return _write_and_read(marts.hourly_volume(stg_revenue_per_minute(spark, folder)), "hourly_volume")
 
 
 def hourly_volume_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,7 +337,7 @@ def not_null_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def accepted_value_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Trade symbols and sides outside the accepted values."""
-    return quality.accepted_value_checks(tested_tables(spark, folder))
+    return quality.accepted_value_checks({"stg_trades": stg_trades(spark, folder)})
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,18 +396,3 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     bronze = read_bronze_stream(spark, folder, file_glob="bronze_trades.parquet")
     run_to_end(silver_stream(bronze, out, checkpoint, trigger=None))
     return read_silver(spark, out, base=_silver(spark, folder))
-
-
-def watermark_dedupe_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream raw trades with the opt-in watermark dedupe: one row per trade id, late trades dropped."""
-    out, checkpoint = scratch_path(spark, "watermarked"), scratch_path(spark, "watermarked_checkpoint")
-    bronze = read_bronze_stream(spark, folder, file_glob="bronze_trades.parquet")
-    query = (
-        silver_trades_stream(bronze, drop_late=True)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_args(None))
-        .start(out)
-    )
-    run_to_end(query)
-    return spark.read.parquet(out)
