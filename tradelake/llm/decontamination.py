@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.llm.tables import fields, map_batches, read
+from tradelake.llm.tables import fields, map_batches, read, with_text
 from tradelake.llm.words import blocks, letters_table, mixed, split_words, texts
 
 LETTERS = letters_table(fold_case=True, marks=False)
@@ -183,18 +183,19 @@ def benchmark_hits(docs: DataFrame, index: Index, keep: list[str], text_col: str
     ones included, get an empty array.
     """
     schema = T.StructType(fields(docs, *keep) + [T.StructField("hits", HITS)])
+    sent, text_of = with_text(docs, keep, text_col)
     table = np.zeros(1 << max(16, (8 * len(index.terms)).bit_length()), bool)  # words absent here are no terms
     table[index.terms & np.uint64(len(table) - 1)] = True
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = texts(batch.column("_text"))
+        data, offsets = texts(text_of(batch))
         hits = [[] for _ in range(batch.num_rows)]
         for a, b in blocks(offsets):
             for row, found in _hits(index, table, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], threshold, overlap, side_overlap).items():
                 hits[a + row] = found
         return pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), pa.array(hits, ARROW_HITS)], names=schema.names)
 
-    return map_batches(docs.select(*keep, F.col(text_col).alias("_text")), run, schema)
+    return map_batches(sent, run, schema)
 
 
 def indexes(items: DataFrame, per_index: int = 20_000):
@@ -223,6 +224,6 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     for index in indexes(read(spark, folder, "benchmark")):
-        whole = docs.withColumn("_all", F.struct(*docs.columns))
-        docs = benchmark_hits(whole, index, ["_all"]).where(F.size("hits") == 0).select("_all.*")
+        whole = docs.select(F.struct(*docs.columns).alias("_all"))
+        docs = benchmark_hits(whole, index, ["_all"], "_all.text").where(F.size("hits") == 0).select("_all.*")
     return docs

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.llm.tables import fields, fold, map_batches, read, sampled_ids
+from tradelake.llm.tables import fields, fold, map_batches, read, sampled_ids, with_text
 from tradelake.llm.words import blocks, letters_table, split_words, texts
 
 BUCKETS = 1 << 20
@@ -135,10 +135,11 @@ def toxicity_scores(docs: DataFrame, model: WordModel, keep: list[str], text_col
     NULL and empty texts get the score of a text without any word.
     """
     schema = T.StructType(fields(docs, *keep) + [T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
+    sent, text_of = with_text(docs, keep, text_col)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         total = np.tile(model.bias, (batch.num_rows, 1))
-        for row, word in _word_sets(batch.column("_text")):
+        for row, word in _word_sets(text_of(batch)):
             at = model.place[word]
             known = at < len(model.weights) - 1
             # buckets are distinct per text, and so are features
@@ -148,7 +149,7 @@ def toxicity_scores(docs: DataFrame, model: WordModel, keep: list[str], text_col
         return pa.RecordBatch.from_arrays(
             [*(batch.column(k) for k in keep), pa.array(score), pa.array((score >= threshold).astype(np.int32))], names=schema.names)
 
-    return map_batches(docs.select(*keep, F.col(text_col).alias("_text")), run, schema)
+    return map_batches(sent, run, schema)
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> WordModel:
@@ -167,5 +168,5 @@ def document_toxicity(spark, folder: str) -> DataFrame:
 def without_toxic(spark, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that are not predicted toxic, with all their columns."""
     model = fit_on_labels(docs, read(spark, folder, "labels"))
-    scored = toxicity_scores(docs.withColumn("_all", F.struct(*docs.columns)), model, ["_all"], "text")
+    scored = toxicity_scores(docs.select(F.struct(*docs.columns).alias("_all")), model, ["_all"], "_all.text")
     return scored.where("predicted = 0").select("_all.*")
