@@ -4,8 +4,10 @@ Rounds replace pairs of neighbouring symbols by new ones. Which pairs join depen
 on the two symbols alone, and a symbol's name on its content, so equal stretches of
 text end up with equal symbols in their interior wherever they stand. Each window of
 words is represented by the smallest symbol inside it, and equal windows have the
-same representative at the same place. Only where the words around a representative
-occur again are the windows themselves compared over the whole corpus.
+same representative at the same place. Where all words that such windows can hold
+stand earlier too, they are copies at once. Elsewhere, if the words right around a
+representative occur again, the windows themselves are compared over the whole corpus.
+The first of equal windows is never among those marked at once, so none is missed.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ WINDOW = 20
 #: After two rounds a symbol has at most four words, and its name depends on two more on either side.
 REACH, SYMBOL = 2, 4
 CHOICE = WINDOW - 2 * REACH - SYMBOL + 1
+#: All windows represented by a symbol lie in a stretch of ``WIDE`` words that begins ``BEFORE`` words ahead of it.
+BEFORE = REACH + CHOICE - 1
+WIDE = BEFORE + WINDOW - REACH
 ROW = ["doc_id", "_key"]
 LETTERS = letters_table(fold_case=False, marks=True)
 NONE = np.uint64(2**64 - 1)
@@ -62,11 +67,13 @@ def sliding(values: np.ndarray, width: int, best) -> np.ndarray:
 
 
 def stretch_hashes(names: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each ``length`` neighbouring words, by the first one's place."""
-    total = np.zeros(max(len(names) - length + 1, 0), np.uint64)
-    for i in range(length if len(total) else 0):
-        total = mixed(total * FACTOR + names[i : i + len(total)])
-    return total
+    """A hash of each ``length`` neighbouring words, by the first one's place; longer stretches are joined from halves."""
+    size = 1
+    while size < length:
+        step = min(size, length - size)
+        names = mixed(names[:-step] * FACTOR + names[step:]) if len(names) > step else names[:0]
+        size += step
+    return names
 
 
 def representatives(names: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,19 +96,26 @@ def _each_block(column: pa.Array):
 
 
 def _anchors(docs: DataFrame) -> DataFrame:
-    """Place and surroundings of each representative symbol."""
-    schema = T.StructType([*fields(docs, *ROW), T.StructField("at", T.IntegerType()), T.StructField("around", T.LongType())])
+    """Place of each representative symbol, and hashes of the words right around it and of all that its windows can hold.
+
+    The latter is NULL where that stretch leaves the text.
+    """
+    schema = T.StructType([*fields(docs, *ROW), T.StructField("at", T.IntegerType()), T.StructField("around", T.LongType()),
+                           T.StructField("wide", T.LongType())])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, places, around = [], [], []
+        rows, places, around, wide, cut = [], [], [], [], []
         for first, names, row, starts in _each_block(batch.column(2)):
             _, _, at = representatives(names, row)
             rows.append(first + row[at])
             places.append(at - starts[row[at]])
             around.append(stretch_hashes(names, SYMBOL + 2 * REACH)[at - REACH].view(np.int64))
+            first, last = np.maximum(at - BEFORE, 0), np.minimum(at - BEFORE + WIDE, len(names)) - 1
+            cut.append((last - first < WIDE - 1) | (row[first] != row[last]))
+            wide.append(np.append(stretch_hashes(names, WIDE), np.uint64(0))[np.where(cut[-1], -1, first)].view(np.int64))
         row = pa.array(np.concatenate(rows))
         return pa.RecordBatch.from_arrays([*(batch.column(k).take(row) for k in range(2)), pa.array(np.concatenate(places).astype(np.int32)),
-                                           pa.array(np.concatenate(around))], names=schema.names)
+                                           pa.array(np.concatenate(around)), pa.array(np.concatenate(wide), mask=np.concatenate(cut))], names=schema.names)
 
     return map_batches(docs.select(*ROW, "text"), run, schema)
 
@@ -139,15 +153,23 @@ def _joined(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (docs["_key"] == found["_text_key"]), how).drop("_id", "_text_key")
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Per document (``doc_id`` and ``_key``) the ``starts`` of its windows whose words also start at an earlier place."""
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document (``doc_id`` and ``_key``) the ``stretches`` (``start`` and ``size``) of its words that also stand at an earlier place."""
     anchors = stored(_anchors(docs), "anchors")
     again = anchors.groupBy("around").agg(F.count("*").alias("copies")).where("copies > 1").select("around")
-    shared = anchors.join(again, "around").groupBy(*ROW).agg(F.collect_list("at").alias("anchors"))
-    windows = stored(_windows(_joined(docs, shared, "inner")), "windows")
+    # a stretch that leaves its text gets a value of its own
+    shared = stored(anchors.join(again, "around").select(*ROW, "at", F.coalesce("wide", F.xxhash64(*ROW, "at")).alias("wide")), "shared-anchors")
+    place = F.struct(*ROW, "at")
+    first = shared.groupBy("wide").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copied = F.coalesce(place > F.col("first"), F.lit(False))
+    shared = stored(shared.join(first, "wide", "left").select(*ROW, "at", copied.alias("copied")), "judged-anchors")
+    open_ones = shared.where("not copied").groupBy(*ROW).agg(F.collect_list("at").alias("anchors"))
+    windows = stored(_windows(_joined(docs, open_ones, "inner")), "windows")
     place = F.struct(*ROW, "start")
     first = windows.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return windows.join(first, "content").where(place > F.col("first")).groupBy(*ROW).agg(F.collect_set("start").alias("starts"))
+    later = windows.join(first, "content").where(place > F.col("first")).select(*ROW, "start", F.lit(WINDOW).alias("size"))
+    whole = shared.where("copied").select(*ROW, (F.col("at") - BEFORE).alias("start"), F.lit(WIDE).alias("size"))
+    return later.union(whole).groupBy(*ROW).agg(F.collect_set(F.struct("start", "size")).alias("stretches"))
 
 
 def without_repeated_words(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -162,23 +184,23 @@ def without_repeated_words(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         total, removed, kept = [], [], []
-        for text, starts in zip(batch.column("_text").fill_null("").cast(pa.large_binary()), batch.column("_starts")):
+        for text, stretches in zip(batch.column("_text").fill_null("").cast(pa.large_binary()), batch.column("_stretches")):
             words = text.as_py().split()
             total.append(len(words))
-            if starts.is_valid:
+            if stretches.is_valid:
                 gone = np.zeros(len(words) + 1, np.int64)
-                at = starts.values.to_numpy()
-                gone[at] += 1
-                np.subtract.at(gone, at + WINDOW, 1)
+                start, size = (x.to_numpy() for x in stretches.values.flatten())
+                np.add.at(gone, start, 1)
+                np.subtract.at(gone, start + size, 1)
                 words = [w for w, g in zip(words, np.cumsum(gone)) if not g]
             removed.append(total[-1] - len(words))
             kept.append(b" ".join(words).decode())
         return pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                                            pa.array(kept, pa.string())], names=schema.names)
 
-    marks = stored(repeated_windows(keyed), "repeated-windows")
-    joined = _joined(keyed, marks.withColumnRenamed("starts", "_starts"), "left")
-    return map_batches(joined.select(*keep, F.col("text").alias("_text"), "_starts"), run, schema)
+    marks = stored(repeated_stretches(keyed), "repeated-stretches")
+    joined = _joined(keyed, marks.withColumnRenamed("stretches", "_stretches"), "left")
+    return map_batches(joined.select(*keep, F.col("text").alias("_text"), "_stretches"), run, schema)
 
 
 def deduplicated_words(spark, folder: str) -> DataFrame:
