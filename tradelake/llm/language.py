@@ -35,24 +35,27 @@ class ByteNetwork:
     output: np.ndarray
     output_bias: np.ndarray
 
-    def responses(self, windows: np.ndarray) -> list[np.ndarray]:
-        """Responses of each width's filters at each place, with weights of neighbouring bytes summed beforehand."""
+    def paired(self) -> list[list[np.ndarray]]:
+        """For each width, the summed weights of every two neighbouring bytes."""
+        return [[(t[j][:, None] + t[j + 1]).reshape(65536, -1) for j in range(0, len(t) - 1, 2)] for t in self.tables]
+
+    def responses(self, windows: np.ndarray, paired: list[list[np.ndarray]]) -> list[np.ndarray]:
+        """Responses of each width's filters at each place."""
         pairs = windows[:, :-1].astype(np.uint16) << 8 | windows[:, 1:]
         out = []
-        for width, table in zip(WIDTHS, self.tables):
+        for width, table, sums in zip(WIDTHS, self.tables, paired):
             places = windows.shape[1] - width + 1
             total = None
-            for j in range(0, width - 1, 2):
-                both = (table[j][:, None] + table[j + 1]).reshape(65536, -1)
-                part = both.take(pairs[:, j : j + places], axis=0)
+            for j, both in enumerate(sums):
+                part = both.take(pairs[:, 2 * j : 2 * j + places], axis=0)
                 total = part if total is None else np.add(total, part, out=total)
             if width % 2:
                 total += table[width - 1].take(windows[:, width - 1 : width - 1 + places], axis=0)
             out.append(total)
         return out
 
-    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        pooled = np.concatenate([r.max(axis=1) for r in self.responses(windows)], axis=1)
+    def log_probabilities(self, windows: np.ndarray, paired: list[list[np.ndarray]]) -> np.ndarray:
+        pooled = np.concatenate([r.max(axis=1) for r in self.responses(windows, paired)], axis=1)
         return log_softmax(np.maximum(pooled + self.bias, 0) @ self.output + self.output_bias)
 
 
@@ -83,7 +86,7 @@ def train(samples: list[bytes], labels: list[str], filters: int = 8, steps: int
             part = text[at : at + length]
             part = part.decode("utf-8", "ignore").upper().encode()[:128] if rng.random() < 0.15 else part
             windows[i, : len(part)] = np.frombuffer(part, np.uint8)
-        responses = net.responses(windows)
+        responses = net.responses(windows, net.paired())
         best = [r.argmax(axis=1) for r in responses]
         pooled = np.concatenate([np.take_along_axis(r, b[:, None], 1)[:, 0] for r, b in zip(responses, best)], axis=1) + net.bias
         hidden = np.maximum(pooled, 0)
@@ -139,12 +142,13 @@ def identify_languages(docs: DataFrame, model: ByteNetwork, keep: list[str], tex
         row = np.repeat(np.arange(len(size)), count)
         start = offsets[row] + (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * WINDOW
         data = np.concatenate([data, np.zeros(WINDOW, np.uint8)])
+        paired = model.paired()
         for i in range(0, len(row), batch):
             r, s = row[i : i + batch], start[i : i + batch]
             length = np.minimum(offsets[r + 1] - s, WINDOW)
             windows = data[s[:, None] + np.arange(WINDOW)]
             windows[np.arange(WINDOW) >= length[:, None]] = 0
-            np.add.at(votes, r, model.log_probabilities(windows) * (length / size[r])[:, None])
+            np.add.at(votes, r, model.log_probabilities(windows, paired) * (length / size[r])[:, None])
         chance = np.exp(log_softmax(votes))
         best = chance.argmax(axis=1)
         known = part.column("_letter").to_numpy(zero_copy_only=False).astype(bool) & (count > 0)
