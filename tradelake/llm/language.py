@@ -40,22 +40,23 @@ class ByteNetwork:
         return [[(t[j][:, None] + t[j + 1]).reshape(65536, -1) for j in range(0, len(t) - 1, 2)] for t in self.tables]
 
     def responses(self, windows: np.ndarray, paired: list[list[np.ndarray]]) -> list[np.ndarray]:
-        """Responses of each width's filters at each place."""
-        pairs = windows[:, :-1].astype(np.uint16) << 8 | windows[:, 1:]
+        """Responses of each width's filters, by place, window and filter; with places first, their maximum is fast."""
+        windows = np.ascontiguousarray(windows.T)
+        pairs = windows[:-1].astype(np.int64) << 8 | windows[1:]
         out = []
         for width, table, sums in zip(WIDTHS, self.tables, paired):
-            places = windows.shape[1] - width + 1
+            places = len(windows) - width + 1
             total = None
             for j, both in enumerate(sums):
-                part = both.take(pairs[:, 2 * j : 2 * j + places], axis=0)
+                part = both.take(pairs[2 * j : 2 * j + places], axis=0)
                 total = part if total is None else np.add(total, part, out=total)
             if width % 2:
-                total += table[width - 1].take(windows[:, width - 1 : width - 1 + places], axis=0)
+                total += table[width - 1].take(windows[width - 1 : width - 1 + places], axis=0)
             out.append(total)
         return out
 
     def log_probabilities(self, windows: np.ndarray, paired: list[list[np.ndarray]]) -> np.ndarray:
-        pooled = np.concatenate([r.max(axis=1) for r in self.responses(windows, paired)], axis=1)
+        pooled = np.concatenate([r.max(axis=0) for r in self.responses(windows, paired)], axis=1)
         return log_softmax(np.maximum(pooled + self.bias, 0) @ self.output + self.output_bias)
 
 
@@ -87,8 +88,8 @@ def train(samples: list[bytes], labels: list[str], filters: int = 8, steps: int
             part = part.decode("utf-8", "ignore").upper().encode()[:128] if rng.random() < 0.15 else part
             windows[i, : len(part)] = np.frombuffer(part, np.uint8)
         responses = net.responses(windows, net.paired())
-        best = [r.argmax(axis=1) for r in responses]
-        pooled = np.concatenate([np.take_along_axis(r, b[:, None], 1)[:, 0] for r, b in zip(responses, best)], axis=1) + net.bias
+        best = [r.argmax(axis=0) for r in responses]
+        pooled = np.concatenate([np.take_along_axis(r, b[None], 0)[0] for r, b in zip(responses, best)], axis=1) + net.bias
         hidden = np.maximum(pooled, 0)
         error = np.exp(log_softmax(hidden @ net.output + net.output_bias))
         error[np.arange(batch), target] -= 1
