@@ -154,19 +154,23 @@ def _joined(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """Per document (``doc_id`` and ``_key``) the ``stretches`` (``start`` and ``size``) of its words that also stand at an earlier place."""
-    anchors = stored(_anchors(docs), "anchors")
-    again = anchors.groupBy("around").agg(F.count("*").alias("copies")).where("copies > 1").select("around")
+    """Per document (``doc_id`` and ``_key``) the ``stretches`` (``start`` and ``size``) of its words that also stand at an earlier place.
+
+    The anchors are computed twice, which costs less than keeping them. What is
+    grouped is stored before it is joined, so that Spark can split the joins of frequent passages.
+    """
+    anchors = _anchors(docs)
+    again = stored(anchors.groupBy("around").agg(F.count("*").alias("copies")).where("copies > 1").select("around"), "repeated-anchors")
     # a stretch that leaves its text gets a value of its own
     shared = stored(anchors.join(again, "around").select(*ROW, "at", F.coalesce("wide", F.xxhash64(*ROW, "at")).alias("wide")), "shared-anchors")
     place = F.struct(*ROW, "at")
-    first = shared.groupBy("wide").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    first = stored(shared.groupBy("wide").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"), "first-anchors")
     copied = F.coalesce(place > F.col("first"), F.lit(False))
     shared = stored(shared.join(first, "wide", "left").select(*ROW, "at", copied.alias("copied")), "judged-anchors")
     open_ones = shared.where("not copied").groupBy(*ROW).agg(F.collect_list("at").alias("anchors"))
     windows = stored(_windows(_joined(docs, open_ones, "inner")), "windows")
     place = F.struct(*ROW, "start")
-    first = windows.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    first = stored(windows.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"), "first-windows")
     later = windows.join(first, "content").where(place > F.col("first")).select(*ROW, "start", F.lit(WINDOW).alias("size"))
     whole = shared.where("copied").select(*ROW, (F.col("at") - BEFORE).alias("start"), F.lit(WIDE).alias("size"))
     return later.union(whole).groupBy(*ROW).agg(F.collect_set(F.struct("start", "size")).alias("stretches"))
