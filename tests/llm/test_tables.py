@@ -1,19 +1,14 @@
-"""Texts that are part of a whole row reach Python in place, also where a batch is cut."""
-
 import pyarrow as pa
-from pyspark.sql import functions as F
 
-from tradelake.llm.tables import map_batches, with_text
+from tradelake.llm.tables import map_batches
 
 
-def test_the_text_of_a_whole_row_is_sent_once(spark):
+def test_batches_are_cut_and_keep_all_rows(spark):
     rows = [(i, None if i % 5 == 0 else f"text {i}") for i in range(23)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
-    whole = docs.select(F.struct(*docs.columns).alias("_all"))
-    sent, text_of = with_text(whole, ["_all"], "_all.text")
-    assert sent.columns == ["_all"]
 
-    def run(batch):
-        return pa.RecordBatch.from_arrays([batch.column("_all").field("doc_id"), text_of(batch)], names=["doc_id", "text"])
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        assert batch.num_rows <= 4
+        return batch
 
-    assert sorted(map(tuple, map_batches(sent, run, docs.schema, rows=4).collect())) == rows
+    assert sorted(map(tuple, map_batches(docs, run, docs.schema, rows=4).collect())) == rows

@@ -15,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.llm.tables import fields, map_batches, read, with_text
+from tradelake.llm.tables import read
 from tradelake.llm.words import blocks, letters_table, mixed, split_words, texts
 
 LETTERS = letters_table(fold_case=True, marks=False)
@@ -172,9 +172,8 @@ def _hits(index: Index, table: np.ndarray, data: np.ndarray, offsets: np.ndarray
     return out
 
 
-def benchmark_hits(docs: DataFrame, index: Index, keep: list[str], text_col: str = "text", threshold: float = 0.6,
-                   overlap: float = 0.8, side_overlap: float = 0.5) -> DataFrame:
-    """Add ``hits``, the items found in each whole text, to the columns ``keep``.
+def benchmark_hits(text: Column, index: Index, threshold: float = 0.6, overlap: float = 0.8, side_overlap: float = 0.5) -> Column:
+    """The items found in each whole text.
 
     An item is found when a passage scores ``threshold`` or more, at least
     ``overlap`` of its five-word runs stand in the text, and at least
@@ -182,20 +181,18 @@ def benchmark_hits(docs: DataFrame, index: Index, keep: list[str], text_col: str
     fewer words is found only in a text that equals it. Texts without a hit, NULL
     ones included, get an empty array.
     """
-    schema = T.StructType(fields(docs, *keep) + [T.StructField("hits", HITS)])
-    sent, text_of = with_text(docs, keep, text_col)
     table = np.zeros(1 << max(16, (8 * len(index.terms)).bit_length()), bool)  # words absent here are no terms
     table[index.terms & np.uint64(len(table) - 1)] = True
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = texts(text_of(batch))
-        hits = [[] for _ in range(batch.num_rows)]
+    def run(column: pa.Array) -> pa.Array:
+        data, offsets = texts(column)
+        hits = [[] for _ in range(len(column))]
         for a, b in blocks(offsets):
             for row, found in _hits(index, table, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], threshold, overlap, side_overlap).items():
                 hits[a + row] = found
-        return pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), pa.array(hits, ARROW_HITS)], names=schema.names)
+        return pa.array(hits, ARROW_HITS)
 
-    return map_batches(sent, run, schema)
+    return F.arrow_udf(run, HITS)(text)
 
 
 def indexes(items: DataFrame, per_index: int = 20_000):
@@ -214,7 +211,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     found = None
     for index in indexes(read(spark, folder, "benchmark")):
-        hits = benchmark_hits(docs, index, ["doc_id"]).select("doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.*")
+        hits = docs.select("doc_id", F.explode(benchmark_hits(F.col("text"), index)).alias("hit")).select("doc_id", "hit.*")
         found = hits if found is None else found.union(hits)
     if found is None:
         found = spark.createDataFrame([], T.StructType([docs.schema["doc_id"], *HITS.elementType.fields]))
@@ -224,6 +221,5 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     for index in indexes(read(spark, folder, "benchmark")):
-        whole = docs.select(F.struct(*docs.columns).alias("_all"))
-        docs = benchmark_hits(whole, index, ["_all"], "_all.text").where(F.size("hits") == 0).select("_all.*")
+        docs = docs.where(F.size(benchmark_hits(F.col("text"), index)) == 0)
     return docs

@@ -39,17 +39,6 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     return df.mapInArrow(run, schema)
 
 
-def with_text(docs: DataFrame, keep: list[str], text_col: str) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.Array]]:
-    """The columns ``keep`` and the texts, and a function that takes the texts from a batch of them.
-
-    ``text_col`` may be a field of a struct in ``keep``, as ``column.field``; its texts are then not sent to Python twice.
-    """
-    column, _, field = text_col.partition(".")
-    if field and column in keep:
-        return docs.select(*keep), lambda batch: batch.column(column).field(field)
-    return docs.select(*keep, F.col(text_col).alias("_text")), lambda batch: batch.column("_text")
-
-
 def fields(df: DataFrame, *names: str) -> list[T.StructField]:
     """The schema fields of columns that a step hands through unchanged, as nullable."""
     return [T.StructField(n, df.schema[n].dataType, True) for n in names]

@@ -13,17 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.llm.tables import fields, fold, map_batches, read, sampled_ids, with_text
+from tradelake.llm.tables import fields, fold, map_batches, read, sampled_ids
 from tradelake.llm.words import blocks, letters_table, split_words, texts
 
 BUCKETS = 1 << 20
 #: Words longer than this also count by their first bytes, which catches inflected and compound forms.
 HEAD_BYTES = 5
 LETTERS = letters_table(fold_case=True, marks=False)
+#: Texts with this score or more count as toxic.
+THRESHOLD = 0.3
 
 
 @dataclass
@@ -129,27 +131,20 @@ def fit_toxicity_model(docs: DataFrame, toxic_ids: DataFrame, prior: float, id_c
     return WordModel(place, weights, np.array([b for _, b in fitted]))
 
 
-def toxicity_scores(docs: DataFrame, model: WordModel, keep: list[str], text_col: str = "text", threshold: float = 0.3) -> DataFrame:
-    """Add ``score``, the classifiers' mean chance of being toxic, and ``predicted`` to the columns ``keep``.
+def toxicity_score(text: Column, model: WordModel) -> Column:
+    """The classifiers' mean chance that a text is toxic. NULL and empty texts get that of a text without any word."""
 
-    NULL and empty texts get the score of a text without any word.
-    """
-    schema = T.StructType(fields(docs, *keep) + [T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
-    sent, text_of = with_text(docs, keep, text_col)
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        total = np.tile(model.bias, (batch.num_rows, 1))
-        for row, word in _word_sets(text_of(batch)):
+    def run(column: pa.Array) -> pa.Array:
+        total = np.tile(model.bias, (len(column), 1))
+        for row, word in _word_sets(column):
             at = model.place[word]
             known = at < len(model.weights) - 1
             # buckets are distinct per text, and so are features
             for k in range(total.shape[1]):
-                total[:, k] += np.bincount(row[known], model.weights[at[known], k], batch.num_rows)
-        score = (1 / (1 + np.exp(-np.clip(total, -50, 50)))).mean(axis=1)
-        return pa.RecordBatch.from_arrays(
-            [*(batch.column(k) for k in keep), pa.array(score), pa.array((score >= threshold).astype(np.int32))], names=schema.names)
+                total[:, k] += np.bincount(row[known], model.weights[at[known], k], len(column))
+        return pa.array((1 / (1 + np.exp(-np.clip(total, -50, 50)))).mean(axis=1))
 
-    return map_batches(sent, run, schema)
+    return F.arrow_udf(run, "double")(text)
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> WordModel:
@@ -162,11 +157,11 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> WordModel:
 def document_toxicity(spark, folder: str) -> DataFrame:
     """Toxicity of every document; one fold in four is held out of the training."""
     docs = read(spark, folder, "documents").withColumn("held_out", fold("doc_id") == 2)
-    return toxicity_scores(docs, fit_on_labels(docs, read(spark, folder, "labels")), ["doc_id", "held_out"])
+    score = toxicity_score(F.col("text"), fit_on_labels(docs, read(spark, folder, "labels")))
+    return docs.select("doc_id", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def without_toxic(spark, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that are not predicted toxic, with all their columns."""
     model = fit_on_labels(docs, read(spark, folder, "labels"))
-    scored = toxicity_scores(docs.select(F.struct(*docs.columns).alias("_all")), model, ["_all"], "_all.text")
-    return scored.where("predicted = 0").select("_all.*")
+    return docs.where(toxicity_score(F.col("text"), model) < THRESHOLD)
