@@ -29,6 +29,17 @@ def test_finds_what_brute_force_finds(spark, tmp_path):
     assert kept.columns == source.columns and kept.count() == len(docs) - len(leaked)
 
 
+def test_case_does_not_matter_in_any_script(spark, tmp_path):
+    # items made up for the test
+    items = ["¿Qué año nació el señor Núñez? Él nació en España según los papeles", "Wie groß ist die Straße? Größer als üblich, außen weiß und öfter naß",
+             "Ποιος είναι ο πιο μεγάλος ποταμός της χώρας; Ο Αλιάκμονας είναι αυτός", "Какой город стоит на этой реке? Это старый город Ярославль"]
+    docs = [(10 * i + k, f"before {text} after") for i, item in enumerate(items) for k, text in enumerate((item, item.upper(), item.lower()))]
+    saved(documents(spark, docs), tmp_path, "documents")
+    saved(spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), tmp_path, "benchmark")
+    got = benchmark_leaks(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in got} == {(i, str(i // 10), 1.0, 1.0) for i, _ in docs}
+
+
 def test_empty_tables(spark, tmp_path):
     saved(documents(spark, [(1, "some text")]), tmp_path, "documents")
     saved(spark.createDataFrame([], "item_id long, text string"), tmp_path, "benchmark")

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tradelake.llm.tables import read
 from tradelake.llm.words import blocks, letters_table, mixed, split_words, texts
 
-LETTERS = letters_table(fold_case=True, marks=False)
+LETTERS = letters_table(fold_case=False, marks=False)
 SHINGLE = 5
 #: Longer items are indexed in parts of this many words; passages are twice as long and overlap by half.
 PART = 64
@@ -34,6 +34,11 @@ HITS = T.ArrayType(T.StructType([T.StructField("item_id", T.StringType()), T.Str
 ARROW_HITS = pa.list_(pa.struct([("item_id", pa.string()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]))
 
 
+def caseless(text: Column) -> Column:
+    """Text that is equal for spellings which differ in case only, in any script (``ß`` and ``SS``, ``ς`` and ``Σ`` included)."""
+    return F.upper(F.lower(text))
+
+
 def shingles(hashes: np.ndarray) -> np.ndarray:
     """Hashes of all runs of five words; a shorter text is one run."""
     if len(hashes) < SHINGLE:
@@ -67,7 +72,7 @@ class Index:
 
 
 def build_index(ids: list[str], items: list[str], answer_share: float = 0.25, k1: float = 1.2, b: float = 0.75) -> Index:
-    """Index items given as text. The last ``answer_share`` of an item's words count as its answer, the rest as its question."""
+    """Index items given as ``caseless`` text. The last ``answer_share`` of an item's words count as its answer, the rest as its question."""
     data, offsets = texts(pa.array(items, pa.string()))
     words = split_words(data, offsets, LETTERS)
     bounds = np.searchsorted(words.row, np.arange(len(items) + 1))
@@ -192,12 +197,12 @@ def benchmark_hits(text: Column, index: Index, threshold: float = 0.6, overlap:
                 hits[a + row] = found
         return pa.array(hits, ARROW_HITS)
 
-    return F.arrow_udf(run, HITS)(text)
+    return F.arrow_udf(run, HITS)(caseless(text))
 
 
 def indexes(items: DataFrame, per_index: int = 20_000):
     """Indexes over all items, each with at most ``per_index`` of them, which bounds what is sent to the executors."""
-    rows = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull())
+    rows = items.select(F.col("item_id").cast("string").alias("item_id"), caseless(F.col("text")).alias("text")).where(F.col("text").isNotNull())
     count = rows.count()
     parts = -(-count // per_index)
     for k in range(parts):
