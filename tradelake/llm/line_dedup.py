@@ -4,8 +4,11 @@ The lines of all documents form sequences of line ids, and the suffixes of these
 sequences are ranked by prefix doubling: the rank of the first 2h lines follows from
 the ranks of two neighbouring stretches of h lines. Suffixes of equal rank make an
 interval with a common prefix of at least that length, which is a repeated run. All
-of its copies but the first are deleted. Longer runs are unions of such stretches,
-so doubling ends once every stretch has enough words to count.
+of its copies but the first are deleted. Two overlapping stretches
+of h lines name the lengths between h and 2h in the same way. A run that has enough
+words even without its first line, and also without its last, is the union of these two
+shorter runs, so only other runs are followed. None of them has more lines than the
+number of words that is enough.
 """
 
 from __future__ import annotations
@@ -58,30 +61,36 @@ def _named(rows: DataFrame, *parts: str) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """Documents (``doc_id`` and ``_key``) with ``lines``, the numbers of their lines that are later copies.
 
-    A stretch of 1, 2, 4, ... lines with at least ``min_words`` words is a later copy
+    A stretch of any number of lines with at least ``min_words`` words is a later copy
     if the same lines stand in the same order at an earlier place: in a document
     of smaller id (NULL first), or further up in the same one. Lines without a word
     do not interrupt a stretch.
     """
     suffixes = stored(_named(line_ids(docs), "line"), "suffixes")
-    in_text = Window.partitionBy(*ROW, "copy").orderBy("at")
+    in_text = Window.partitionBy(*ROW).orderBy("at")
     place = F.struct(*ROW, "at")
     # rows that repeat id and text hold the same lines; one copy of them stands for all
-    suffixes = suffixes.dropDuplicates([*ROW, "at"]).withColumn("copy", F.lit(0)).withColumn("numbers", F.array("no"))
+    suffixes = suffixes.dropDuplicates([*ROW, "at"]).select(
+        *ROW, "at", "rank", F.lit(1).alias("height"), F.array("no").alias("numbers"), F.array("words").alias("words"))
+    total = F.aggregate("words", F.lit(0).cast("long"), lambda a, b: a + b)
+    without_an_end = total - F.greatest(F.element_at("words", 1), F.element_at("words", -1))
     height, found = 1, None
     while True:
         first = suffixes.groupBy("rank").agg(F.min(place).alias("first"))
-        later = suffixes.where(F.col("words") >= min_words).join(first, "rank").where(place > F.col("first")).select(*ROW, F.explode("numbers").alias("no"))
+        later = suffixes.where(total >= min_words).join(first, "rank").where(place > F.col("first")).select(*ROW, F.explode("numbers").alias("no"))
         found = later if found is None else found.union(later)
         if height >= min_words:
             return found.groupBy(*ROW).agg(F.collect_set("no").alias("lines"))
-        ahead = [F.lead(c, height).over(in_text).alias(f"next_{c}") for c in ("at", "rank", "words", "numbers")]
-        doubled = suffixes.select("*", *ahead)
-        doubled = doubled.where(F.col("next_at") == F.col("at") + height)
-        doubled = doubled.select(*ROW, "copy", "at", F.col("rank").alias("left"), F.col("next_rank").alias("right"),
-                                 (F.col("words") + F.col("next_words")).alias("words"), F.concat("numbers", "next_numbers").alias("numbers"))
-        suffixes = stored(_named(doubled, "left", "right"), "suffixes")
+        ahead = [F.struct(F.lit(k).alias("shift"), F.lead(F.struct("at", "rank", "numbers", "words"), k).over(in_text).alias("next"))
+                 for k in range(1, min(height, min_words - height) + 1)]
+        longer = suffixes.where(F.col("height") == height).select(*ROW, "at", "rank", "numbers", "words", F.array(*ahead).alias("ahead"))
+        longer = longer.select(*ROW, "at", "rank", "numbers", "words", F.inline("ahead")).where(F.col("next.at") == F.col("at") + F.col("shift"))
+        longer = longer.select(
+            *ROW, "at", (F.col("shift") + height).alias("height"), F.col("rank").alias("left"), F.col("next.rank").alias("right"),
+            *[F.concat(F.slice(c, F.lit(1), F.col("shift")), F.col("next")[c]).alias(c) for c in ("numbers", "words")])
         height *= 2
+        longer = longer.where((without_an_end < min_words) & ((F.col("height") == height) | (total >= min_words)))
+        suffixes = stored(_named(longer.withColumn("size", F.col("height")), "size", "left", "right"), "suffixes")
 
 
 def _kept_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
