@@ -14,8 +14,7 @@ def test_finds_what_brute_force_finds(spark, tmp_path):
     for n, (i, words) in enumerate(items):
         for k, text in enumerate((words, words[:-1] + [words[-1] + "!!"], words[: len(words) // 2])):
             before, after = passage(rng.randint(0, 300)), passage(80)
-            alone = len(words) < 5
-            docs.append((1000 + 10 * n + k, " ".join(([] if alone else before) + text + ([] if alone else after)).title()))
+            docs.append((1000 + 10 * n + k, " ".join(before + text + after).title()))
             if k < 2:
                 leaked.add((1000 + 10 * n + k, str(i)))
     docs += [(5000, None), (5001, ""), (None, " ".join(items[1][1])), (1000, "a repeated id")]
@@ -40,6 +39,15 @@ def test_case_does_not_matter_in_any_script(spark, tmp_path):
     assert {(r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in got} == {(i, str(i // 10), 1.0, 1.0) for i, _ in docs}
 
 
+def test_items_of_few_words(spark, tmp_path):
+    items = ["photosynthesis", "blue whale", "river Nile, Egypt", "four score and seven", "one two three four five"]
+    docs = [(10 * i + k, text) for i, item in enumerate(items) for k, text in enumerate((item, f"some words, {item}! " + "and more " * 200))]
+    docs += [(100, "a whale that is blue"), (101, "Egypt has the Nile river"), (102, "seven and four score"), (103, "blue")]
+    saved(documents(spark, docs), tmp_path, "documents")
+    saved(spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), tmp_path, "benchmark")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, str(tmp_path)).collect()} == {(i, str(i // 10)) for i, _ in docs if i < 100}
+
+
 def test_empty_tables(spark, tmp_path):
     saved(documents(spark, [(1, "some text")]), tmp_path, "documents")
     saved(spark.createDataFrame([], "item_id long, text string"), tmp_path, "benchmark")

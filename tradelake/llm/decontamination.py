@@ -39,12 +39,10 @@ def caseless(text: Column) -> Column:
     return F.upper(F.lower(text))
 
 
-def shingles(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of five words; a shorter text is one run."""
-    if len(hashes) < SHINGLE:
-        hashes = np.concatenate([hashes, np.zeros(SHINGLE - len(hashes), np.uint64)]) if len(hashes) else hashes
-    total = np.zeros(max(len(hashes) - SHINGLE + 1, 0), np.uint64)
-    for i in range(SHINGLE if len(total) else 0):
+def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    total = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for i in range(size if len(total) else 0):
         total = mixed(total + hashes[i : i + len(total)])
     return total
 
@@ -68,6 +66,7 @@ class Index:
     common_share: float
     item_of: np.ndarray
     items: list[str]
+    run_sizes: list[int]
     checks: list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -76,10 +75,11 @@ def build_index(ids: list[str], items: list[str], answer_share: float = 0.25, k1
     data, offsets = texts(pa.array(items, pa.string()))
     words = split_words(data, offsets, LETTERS)
     bounds = np.searchsorted(words.row, np.arange(len(items) + 1))
-    part_words, item_of, checks = [], [], []
+    part_words, item_of, run_sizes, checks = [], [], [], []
     for i in range(len(items)):
         own = words.hash[bounds[i] : bounds[i + 1]]
-        runs = shingles(own)
+        run_sizes.append(min(SHINGLE, max(len(own), 1)))
+        runs = shingles(own, run_sizes[i])
         cut = len(runs) - round(len(runs) * answer_share) if len(runs) > 1 else len(runs)
         checks.append((np.unique(runs[:cut]), np.unique(runs[cut:])))
         for at in range(0, len(own), PART):
@@ -108,7 +108,7 @@ def build_index(ids: list[str], items: list[str], answer_share: float = 0.25, k1
             break
         share[part[own]] += weight[own]
         common[t] = True
-    return Index(terms, starts, part, weight, block_starts, in_block % n_blocks, block_max, common, share.max(initial=0), np.array(item_of, int), ids, checks)
+    return Index(terms, starts, part, weight, block_starts, in_block % n_blocks, block_max, common, share.max(initial=0), np.array(item_of, int), ids, run_sizes, checks)
 
 
 def postings(starts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,11 +166,12 @@ def _hits(index: Index, table: np.ndarray, data: np.ndarray, offsets: np.ndarray
         for item, score in search(index, np.unique(term[a:b]), opened[passage == p], threshold).items():
             found[row, item] = max(found.get((row, item), 0), score)
     out: dict[int, list] = {}
-    runs: dict[int, np.ndarray] = {}
+    runs: dict[tuple[int, int], np.ndarray] = {}
     for (row, item), score in sorted(found.items()):
-        if row not in runs:
-            runs = {row: shingles(words.hash[first_word[row] : first_word[row + 1]])}
-        held = [np.isin(part, runs[row]) for part in index.checks[item]]
+        size = index.run_sizes[item]
+        if (row, size) not in runs:
+            runs = {k: v for k, v in runs.items() if k[0] == row} | {(row, size): shingles(words.hash[first_word[row] : first_word[row + 1]], size)}
+        held = [np.isin(part, runs[row, size]) for part in index.checks[item]]
         question, answer = (float(h.mean()) if len(h) else 1.0 for h in held)
         if np.concatenate(held).mean() >= overlap and min(question, answer) >= side_overlap:
             out.setdefault(row, []).append({"item_id": index.items[item], "score": score, "question_overlap": question, "answer_overlap": answer})
@@ -183,8 +184,8 @@ def benchmark_hits(text: Column, index: Index, threshold: float = 0.6, overlap:
     An item is found when a passage scores ``threshold`` or more, at least
     ``overlap`` of its five-word runs stand in the text, and at least
     ``side_overlap`` of those of its question and of its answer each. An item of
-    fewer words is found only in a text that equals it. Texts without a hit, NULL
-    ones included, get an empty array.
+    fewer words is found wherever all of them stand in a row. Texts without a hit,
+    NULL ones included, get an empty array.
     """
     table = np.zeros(1 << max(16, (8 * len(index.terms)).bit_length()), bool)  # words absent here are no terms
     table[index.terms & np.uint64(len(table) - 1)] = True
