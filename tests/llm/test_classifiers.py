@@ -8,7 +8,7 @@ import pytest
 from tests.llm.rows import documents, saved
 from tradelake.llm.language import document_languages
 from tradelake.llm.quality import document_quality, fit_rules
-from tradelake.llm.toxicity import document_toxicity, train_nnpu, without_toxic
+from tradelake.llm.toxicity import fit_toxicity_model, document_toxicity, train_nnpu, without_toxic
 
 ALPHABETS = {"aa": ["ba", "lo", "mi", "ke"], "bb": ["zür", "xö", "qu", "vy"]}
 ODD = [(9000, None), (9001, ""), (9002, "123 !?"), (9003, "zürxö" * 40_000), (None, "balo mike"), (9004, "balo"), (9004, "balo")]
@@ -92,3 +92,10 @@ def test_rules_find_a_conjunction():
     y = ((x[:, 2] > 0.5) & (x[:, 7] <= 0.3)).astype(float)
     model = fit_rules(x, y)
     assert any({k for k, *_ in rule} == {2, 7} for rule in model.rules)
+
+
+def test_rare_toxic_words_have_enough_evidence(spark):
+    # texts made up for the test: one toxic text in 200 has the word that tells
+    docs = spark.range(18000).selectExpr("id AS doc_id", "IF(id < 6000 AND id % 200 = 0, 'some plain words rarecurse', 'some plain words') AS text")
+    model = fit_toxicity_model(docs, docs.where("doc_id < 6000"), 0.3)
+    assert (model.place < len(model.weights) - 1).any()

@@ -74,9 +74,9 @@ def train_nnpu(positive: np.ndarray, mixture: np.ndarray, prior: float, steps: i
     rng = np.random.default_rng(seed)
     w = np.zeros(positive.shape[1] + 1, np.float32)
     m, v = np.zeros_like(w), np.zeros_like(w)
-    extended = [np.hstack([x, np.ones((len(x), 1), x.dtype)]) for x in (positive, mixture)]
     for step in range(1, steps + 1):
-        p, u = (x[rng.integers(0, len(x), min(len(x), 1024))] for x in extended)
+        drawn = (x[rng.integers(0, len(x), min(len(x), 1024))] for x in (positive, mixture))
+        p, u = (np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(np.float32) for x in drawn)
         zp, zu = p @ w, u @ w
         clean_risk = _softplus(zu).mean() - prior * _softplus(zp).mean()
         sp, su = 1 / (1 + np.exp(-zp)), 1 / (1 + np.exp(-zu))
@@ -90,7 +90,7 @@ def train_nnpu(positive: np.ndarray, mixture: np.ndarray, prior: float, steps: i
 
 
 def fit_toxicity_model(docs: DataFrame, toxic_ids: DataFrame, prior: float, id_col: str = "doc_id", text_col: str = "text",
-                       most_toxic: int = 3000, most_unlabelled: int = 8000, features: int = 1000, least_evidence: float = 3.0,
+                       most_toxic: int = 8000, most_unlabelled: int = 16000, features: int = 1000, least_evidence: float = 3.0,
                        members: int = 3) -> WordModel:
     """Train ``members`` classifiers from confirmed toxic texts and unlabelled ones.
 
@@ -120,7 +120,7 @@ def fit_toxicity_model(docs: DataFrame, toxic_ids: DataFrame, prior: float, id_c
     chosen = np.argsort(-telling, kind="stable")[:features]
     chosen = chosen[telling[chosen] > least_evidence]
     place[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(lists), features), np.float32)
+    x = np.zeros((len(lists), features), np.uint8)
     used = place[word] < features
     x[row[used], place[word[used]]] = 1
     x = x[:, : max(1, len(chosen))]
