@@ -67,7 +67,7 @@ class Pieces:
 class WordIds:
     """The ids of words by two tokenizers, remembered from batch to batch; None where their bytes are not the word's."""
 
-    def __init__(self, a, b, most: int = 300_000, longest: int = 40):
+    def __init__(self, a, b, most: int = 200_000, longest: int = 40):
         self.a, self.b, self.most, self.longest = a, b, most, longest
         self.seen: dict[str, tuple[bytes, bytes] | None] = {}
 
@@ -203,7 +203,7 @@ def aligned_tokens(docs: DataFrame, ranks: bytes, model: bytes, id_col: str = "d
             pa.ListArray.from_arrays(borders, pa.array(times.astype(np.int32))),
         ], names=schema.names)
 
-    return map_batches(docs.select(id_col, text_col), run, schema)
+    return map_batches(docs.select(id_col, text_col), run, schema, rows=200)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
