@@ -12,7 +12,7 @@ from tradelake.plans import gold
 from tradelake.schemas import BRONZE, SILVER
 from tradelake.session import scratch_path
 from tradelake.sources import tables
-from tradelake.streaming.silver import read_bronze_stream, read_silver, silver_stream
+from tradelake.streaming.silver import merge_trades, read_bronze_stream, read_silver, silver_stream, start_silver
 from tradelake.streaming.sources import run_to_end
 
 T0 = dt.datetime(2026, 9, 1, 10, 0, 0)
@@ -65,6 +65,27 @@ def test_commit_history_counts_versions_per_table(spark):
     assert got == [("bronze", 0), ("silver", 0), ("silver", 1)]
 
 
+def test_stream_history_records_each_batch_once(spark):
+    path = scratch_path(spark, "history")
+    tables.record_commit(spark, path, "silver", "WRITE")
+    for batches in ((0, 1, 1), (1, 2)):  # the second run delivers the last batch again
+        log = tables.StreamHistory(spark, path, "silver", "/checkpoint")
+        for n in batches:
+            log.record(n, "MERGE", {"numTargetRowsInserted": n})
+    tables.StreamHistory(spark, path, "silver", "/another").record(0, "MERGE", {})
+    got = sorted((r.version, r.operation) for r in tables.read_history(spark, path).collect())
+    assert got == [(0, "WRITE"), (1, "MERGE"), (2, "MERGE"), (3, "MERGE"), (4, "MERGE")]
+
+
+def test_a_failed_overwrite_leaves_the_old_rows(spark):
+    path = scratch_path(spark, "t")
+    tables.overwrite_table(spark.range(5), path)
+    broken = spark.range(0, 100, 1, 4).withColumn("id", F.when(F.col("id") == 99, F.raise_error(F.lit("broken off"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="broken off"):
+        tables.overwrite_table(broken, path)
+    assert spark.read.parquet(path).count() == 5
+
+
 def silver_rows(*ids):
     return [(i, "BTC/USD", 1.0, 1.0, "limit", "buy", T0, T0, T0, T0.date(), T0) for i in ids]
 
@@ -108,13 +129,15 @@ def test_late_and_repeated_trades_reach_silver(spark, drop_late, expected):
     assert got == expected
 
 
-def test_read_silver_prefers_later_batches_over_base(spark):
-    out = scratch_path(spark, "silver")
-    base = spark.createDataFrame(silver_rows(1, 2), SILVER)
-    spark.createDataFrame([(2, "ETH/USD", 9.0, 1.0, "limit", "buy", T0, T0, T0, T0.date(), T0)], SILVER).write.parquet(f"{out}/batch_id=0")
-    spark.createDataFrame([(2, "SOL/USD", 7.0, 1.0, "limit", "buy", T0, T0, T0, T0.date(), T0)], SILVER).write.parquet(f"{out}/batch_id=1")
-    got = {r.trade_id: r.symbol for r in read_silver(spark, out, base=base).collect()}
-    assert got == {1: "BTC/USD", 2: "SOL/USD"}
+def test_later_batches_replace_the_starting_table_and_each_other(spark):
+    out, staged = scratch_path(spark, "silver"), scratch_path(spark, "staged")
+    start_silver(spark.createDataFrame(silver_rows(1, 2), SILVER), out)
+    assert merge_trades(spark.createDataFrame([], SILVER), out, f"{staged}/none") == (0, 0)
+    for n, symbol in enumerate(("ETH/USD", "SOL/USD")):
+        later = spark.createDataFrame([(i, symbol, 9.0, 1.0, "limit", "buy", T0, T0, T0 - dt.timedelta(days=2 - n), T0.date(), T0) for i in (2, 3 + n)], SILVER)
+        assert merge_trades(later, out, f"{staged}/{n}") == (1, 1)
+    got = {r.trade_id: r.symbol for r in read_silver(spark, out).collect()}
+    assert got == {1: "BTC/USD", 2: "SOL/USD", 3: "ETH/USD", 4: "SOL/USD"}
 
 
 def test_revenue_overwrite_round_trip(spark):
@@ -170,23 +193,30 @@ def test_publish_stream_equals_batch(spark, sf001):
     assert published == batch and len(batch) > 0
 
 
-def test_fold_silver_partitioned_by_date_prunes(spark):
-    from tests.test_plans import plan_of
-    from tradelake.streaming.silver import fold_silver
+def test_a_batch_rewrites_only_the_id_ranges_it_touches(spark):
+    out, staged = scratch_path(spark, "silver"), scratch_path(spark, "staged")
+    start_silver(spark.createDataFrame(silver_rows(*range(0, 50)), SILVER), out, ids_per_range=10)
+    before = set(spark.read.parquet(out).inputFiles())
+    assert merge_trades(spark.createDataFrame(silver_rows(11, 12, 70), SILVER), out, staged, ids_per_range=10) == (1, 2)
+    after = set(spark.read.parquet(out).inputFiles())
+    assert {f.split("id_range=")[1].split("/")[0] for f in after - before} == {"1", "7"}
+    assert {f.split("id_range=")[1].split("/")[0] for f in before - after} == {"1"}
+    assert sorted(r.trade_id for r in read_silver(spark, out).collect()) == [*range(50), 70]
+
+
+def test_an_interrupted_merge_is_finished_from_what_was_staged(spark):
+    import shutil
 
-    out, folded = scratch_path(spark, "silver"), scratch_path(spark, "folded")
-    day2 = T0 + dt.timedelta(days=1)
-    base = spark.createDataFrame(silver_rows(1, 2), SILVER)
-    later = [(3, "ETH/USD", 5.0, 1.0, "limit", "sell", day2, day2, day2, day2.date(), day2)]
-    spark.createDataFrame(later, SILVER).write.parquet(f"{out}/batch_id=0")
-    table = fold_silver(spark, out, folded, base=base, partition_by=["event_date"])
-    assert sorted(r.trade_id for r in table.collect()) == [1, 2, 3] and table.columns[-2] == "event_date"
-    one_day = table.where(table.event_date == day2.date())
-    assert [r.trade_id for r in one_day.collect()] == [3]
-    assert "PartitionFilters: [isnotnull(event_date" in plan_of(one_day)
+    out, staged = scratch_path(spark, "silver"), scratch_path(spark, "staged")
+    start_silver(spark.createDataFrame(silver_rows(1, 2), SILVER), out)
+    batch = spark.createDataFrame(silver_rows(2, 3), SILVER)
+    merge_trades(batch, out, staged)
+    shutil.rmtree(f"{out.removeprefix('file:')}/id_range=0")  # as if the old range was gone and the new one not yet there
+    assert merge_trades(batch, out, staged) == (1, 1)
+    assert sorted(r.trade_id for r in read_silver(spark, out).collect()) == [1, 2, 3]
 
 
-def test_merge_on_read_equals_upserting_the_latest_of_all_batches(spark):
+def test_merging_batches_equals_upserting_the_latest_of_all(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
@@ -199,15 +229,16 @@ def test_merge_on_read_equals_upserting_the_latest_of_all_batches(spark):
     def check(base_ids, batches):
         out = scratch_path(spark, "silver")
         base = spark.createDataFrame(silver_rows(*base_ids), SILVER)
+        start_silver(base, out, ids_per_range=5)
         everything = spark.createDataFrame([], SILVER)
         for n, trades in enumerate(batches):
             rows = [(i, "BTC/USD", p, 1.0, "limit", "buy", T0, T0 + dt.timedelta(seconds=k), T0, T0.date(), T0)
                     for k, (i, p) in enumerate(trades)]
-            df = clean.dedupe_latest(spark.createDataFrame(rows, SILVER))
-            df.write.parquet(f"{out}/batch_id={n}")
+            df = spark.createDataFrame(rows, SILVER)
+            merge_trades(df, out, f"{out}-merged/{n}", ids_per_range=5)
             everything = everything.union(df)
         expected = clean.upsert(base, clean.dedupe_latest(everything))
-        got = read_silver(spark, out, base=base)
+        got = read_silver(spark, out) if base_ids or any(batches) else base
         assert sorted(got.collect()) == sorted(expected.collect())
 
     check()
@@ -217,8 +248,8 @@ def test_an_older_trade_in_a_later_batch_does_not_win(spark):
     out = scratch_path(spark, "silver")
     newer, older = (spark.createDataFrame([(7, "BTC/USD", p, 1.0, "limit", "buy", T0, T0, T0 + dt.timedelta(minutes=m), T0.date(), T0)], SILVER)
                     for p, m in ((2.0, 5), (1.0, 0)))
-    newer.write.parquet(f"{out}/batch_id=0")
-    older.write.parquet(f"{out}/batch_id=1")
+    merge_trades(newer, out, f"{out}-merged/0")
+    merge_trades(older, out, f"{out}-merged/1")
     assert [r.price for r in read_silver(spark, out).collect()] == [2.0]
 
 

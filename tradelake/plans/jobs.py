@@ -19,7 +19,7 @@ from tradelake.plans import marts as mart_plan
 from tradelake.session import scratch_path, scratch_root
 from tradelake.sources import tables
 from tradelake.streaming.bronze import bronze_stream
-from tradelake.streaming.silver import read_bronze_stream, read_silver, silver_stream
+from tradelake.streaming.silver import read_bronze_stream, read_silver, silver_stream, start_silver
 from tradelake.streaming.sources import publish_messages, read_messages, read_table_stream, run_to_end
 
 
@@ -393,6 +393,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw table into the cleaned table, starting from the stored cleaned trades."""
     out, checkpoint = scratch_path(spark, "silver"), scratch_path(spark, "silver_checkpoint")
+    start_silver(_silver(spark, folder), out)
     bronze = read_bronze_stream(spark, folder, file_glob="bronze_trades.parquet")
     run_to_end(silver_stream(bronze, out, checkpoint, trigger=None))
-    return read_silver(spark, out, base=_silver(spark, folder))
+    return read_silver(spark, out)

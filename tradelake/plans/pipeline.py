@@ -2,7 +2,7 @@
 
 ```
 <base>/bronze                raw table (file sink of the raw stream)
-<base>/silver/batch_id=N     deduplicated micro-batches of the cleaned-table stream
+<base>/silver/id_range=N     cleaned table, merged by the cleaned-table stream
 <base>/gold/<table>          aggregate tables, replaced by each refresh
 <base>/marts/<table>         reporting marts, replaced by each refresh
 <base>/_checkpoints/<stream> stream checkpoints
@@ -25,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelake.plans.gold import build_gold
 from tradelake.plans.marts import REPORT_SCHEMA, refresh_marts
 from tradelake.schemas import SILVER
-from tradelake.streaming.bronze import BRONZE_TRIGGER, bronze_stream
-from tradelake.streaming.silver import SILVER_TRIGGER, read_bronze_stream, read_silver, silver_stream
+from tradelake.streaming.bronze import BRONZE_TRIGGER, bronze_stream, record_raw_batches
+from tradelake.streaming.silver import SILVER_TRIGGER, read_bronze_stream, read_silver, silver_stream, start_silver
 from tradelake.streaming.sources import read_messages
 
 log = logging.getLogger(__name__)
@@ -41,23 +41,31 @@ def start_streams(
     bronze_trigger: str | None = BRONZE_TRIGGER,
     silver_trigger: str | None = SILVER_TRIGGER,
     drop_late: bool = False,
+    starting_silver: DataFrame | None = None,
+    max_files: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the raw ingest from the message source and the cleaned-table stream from the raw table.
 
     With ``bronze_trigger=None`` the raw ingest reads what is available and
     finishes before the cleaned-table stream starts, so that one call with
     both triggers ``None`` processes everything there is, as a backfill.
+    ``starting_silver`` is an existing cleaned table to merge into, given at the
+    very first start. ``max_files`` bounds the raw files of one micro-batch of
+    the cleaned-table stream.
     """
+    if starting_silver is not None:
+        start_silver(starting_silver, f"{base}/silver")
     messages = read_messages(spark, source, fmt=fmt, options=options)
     bronze = bronze_stream(messages, f"{base}/bronze", f"{base}/_checkpoints/bronze", bronze_trigger)
     if bronze_trigger is None:
         bronze.awaitTermination()
     silver = silver_stream(
-        read_bronze_stream(spark, f"{base}/bronze"),
+        read_bronze_stream(spark, f"{base}/bronze", max_files=max_files),
         f"{base}/silver",
         f"{base}/_checkpoints/silver",
         silver_trigger,
         drop_late=drop_late,
+        history=f"{base}/_commits",
     )
     return bronze, silver
 
@@ -65,21 +73,21 @@ def start_streams(
 def refresh(
     spark: SparkSession,
     base: str,
-    starting_silver: DataFrame | None = None,
     raise_on_failure: bool = False,
 ) -> DataFrame:
     """Rebuild gold from the whole cleaned table, then the marts, and return the data-test report.
 
-    ``starting_silver`` is the cleaned table the stream started from, if any.
-    An empty cleaned table leaves gold and marts as they were and still runs
-    the tests on them; before the first aggregate tables exist it returns an
-    empty report.
+    The raw stream's writes since the last refresh are recorded in the history.
+    An empty cleaned table leaves gold and marts as they were and still runs the
+    tests on them; before the first aggregate tables exist it returns an empty
+    report.
     """
+    history = f"{base}/_commits"
     try:
-        silver = read_silver(spark, f"{base}/silver", base=starting_silver)
-    except FileNotFoundError:
+        record_raw_batches(spark, f"{base}/bronze", history)
+        silver = read_silver(spark, f"{base}/silver")
+    except (AnalysisException, FileNotFoundError):
         silver = spark.createDataFrame([], SILVER)
-    history = f"{base}/_commits"
     build_gold(silver, f"{base}/gold", history=history)
     try:
         revenue = spark.read.parquet(f"{base}/gold/revenue_per_minute")

@@ -11,13 +11,14 @@ import json
 import os
 import posixpath
 import re
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.schemas import COMMIT
+from tradelake.session import scratch_path
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", merge_schema: bool = False) -> DataFrame:
@@ -47,12 +48,16 @@ def _reads_from(df: DataFrame, path: str) -> bool:
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Replace a table's rows and schema with ``df``.
 
-    A plan that reads the folder it overwrites would delete its own input
-    before reading it, so that is refused.
+    The new rows are first computed and written in full to the shared scratch
+    folder, and only then copied over the old ones. So a run that breaks off
+    leaves the old table as it was. A plan that reads the folder it overwrites
+    is refused.
     """
     if _reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path} while the same plan reads it; write elsewhere")
-    writer = df.write.mode("overwrite").format(fmt)
+    complete = scratch_path(df.sparkSession, "complete")
+    df.write.parquet(complete)
+    writer = df.sparkSession.read.schema(df.schema).parquet(complete).write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -90,6 +95,30 @@ def compact_table(
         record_commit(spark, history, table_name or dst, "OPTIMIZE", {"source": src}, files)
 
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The commit history of all tables; empty before the first commit."""
+    try:
+        return spark.read.schema(COMMIT).parquet(path).select(*COMMIT.names)
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT)
+
+
+def last_version(spark: SparkSession, history: str, table_name: str) -> int:
+    """The latest version recorded for a table, -1 if there is none."""
+    last = read_history(spark, history).where(F.col("table_name") == table_name).agg(F.max("version")).first()[0]
+    return -1 if last is None else last
+
+
+def append_commits(commits: DataFrame, history: str, table_name: str) -> None:
+    """Append rows of the history to the folder of their table.
+
+    Each table has a folder of its own, so writers of different tables can
+    record their commits at the same moment; one table has one writer at a time.
+    """
+    commits.select(*[c for c in COMMIT.names if c != "table_name"]).write.mode("append").parquet(
+        f"{history}/table_name={quote(table_name, safe='')}")
+
+
 def record_commit(
     spark: SparkSession,
     history_path: str,
@@ -98,26 +127,16 @@ def record_commit(
     parameters: dict | None = None,
     metrics: dict | None = None,
     blind_append: bool = False,
+    version: int | None = None,
 ) -> None:
-    """Append one commit row for ``table_name`` to the history table at ``history_path``.
+    """Append one commit row for ``table_name`` to the history at ``history_path``.
 
-    Versions count up per table. The history is one small row per write, so
-    reading its latest version is cheap; it is not safe against concurrent
-    writers of the same table.
+    Versions count up per table. Writers that commit often pass the ``version``
+    themselves, which spares reading the history.
     """
-    try:
-        last = (
-            spark.read.parquet(history_path)
-            .where(F.col("table_name") == table_name)
-            .agg(F.max("version"))
-            .first()[0]
-        )
-    except AnalysisException:
-        last = None
-    version = 0 if last is None else last + 1
     row = (
         table_name,
-        version,
+        last_version(spark, history_path, table_name) + 1 if version is None else version,
         dt.datetime.now(dt.timezone.utc),
         operation,
         json.dumps({k: str(v) for k, v in (parameters or {}).items()}),
@@ -125,7 +144,32 @@ def record_commit(
         blind_append,
         None,
     )
-    spark.createDataFrame([row], COMMIT).write.mode("append").parquet(history_path)
+    append_commits(spark.createDataFrame([row], COMMIT), history_path, table_name)
+
+
+class StreamHistory:
+    """Records the micro-batches of one stream into one table, each once, even if a batch is delivered again.
+
+    The history is read when the stream records its first batch; from then on the
+    stream, as the table's only writer, knows the latest version.
+    """
+
+    def __init__(self, spark: SparkSession, history: str, table_name: str, checkpoint: str):
+        self.spark, self.history, self.table_name, self.checkpoint = spark, history, table_name, checkpoint
+        self.version: int | None = None
+        self.batch = -1
+
+    def record(self, batch_id: int, operation: str, metrics: dict) -> None:
+        if self.version is None:
+            of = lambda name: F.get_json_object("operation_parameters", f"$.{name}")
+            own = F.when(of("checkpoint") == self.checkpoint, of("batchId").cast("long"))
+            last = read_history(self.spark, self.history).where(F.col("table_name") == self.table_name).agg(
+                F.max("version"), F.max(own)).first()
+            self.version, self.batch = (-1 if x is None else x for x in last)
+        if batch_id > self.batch:
+            self.version, self.batch = self.version + 1, batch_id
+            record_commit(self.spark, self.history, self.table_name, operation,
+                          {"checkpoint": self.checkpoint, "batchId": batch_id}, metrics, version=self.version)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
