@@ -100,7 +100,7 @@ def test_parse_envelopes_keeps_every_row(spark):
 
 def test_trade_tape_lists_trades_as_written(spark):
     msgs = [
-        (0, 1, '{"data":[{"symbol":"BTC/USD","price":85312.50,"qty":1e-05},{"symbol":"ETH/USD"},5,{"symbol":"X"}]}'),
+        (0, 1, '{"data":[{"symbol":"BTC/USD","price":71204.10,"qty":1e-05},{"symbol":"ETH/USD"},5,{"symbol":"X"}]}'),
         (0, 2, '{"data":[{"price":null,"qty":-0.0,"symbol":" btc/usd"}]}'),
         (1, 3, '[{"data":[{"symbol":"A"}]}]'),
         (1, 4, '{"data":{"symbol":"A"}}'),
@@ -112,7 +112,7 @@ def test_trade_tape_lists_trades_as_written(spark):
     df = spark.createDataFrame([(p, o, bytearray(v.encode())) for p, o, v in msgs], "partition int, offset bigint, value binary")
     got = sorted(tuple(r) for r in ingest.trade_tape(df).collect())
     assert got == [
-        (0, 1, 0, "BTC/USD", "85312.50", "1e-05"),
+        (0, 1, 0, "BTC/USD", "71204.10", "1e-05"),
         (0, 1, 1, "ETH/USD", "?", "?"),
         (0, 2, 0, " btc/usd", "?", "-0.0"),
         (1, 7, 0, "?", '{"a":1.10}', "?"),
@@ -158,3 +158,10 @@ def test_json_validity_agrees_with_a_standard_decoder(spark):
         assert got == [decodes(t) for t in texts], [t for t, g in zip(texts, got) if g != decodes(t)]
 
     check()
+
+
+def test_trade_tape_skips_messages_nested_too_deeply(spark):
+    deep = '{"data":[{"symbol":"A","price":' + "[" * 600 + "]" * 600 + "}]}"
+    rows = [(bytearray(t.encode()), i) for i, t in enumerate(['{"data":[{"symbol":"B","qty":2}]}', deep])]
+    messages = spark.createDataFrame(rows, "value binary, offset long").selectExpr("value", "0 AS partition", "offset")
+    assert {(r.offset, r.symbol, r.price, r.qty) for r in ingest.trade_tape(messages).collect() if r.offset == 0} == {(0, "B", "?", "2")}

@@ -56,10 +56,13 @@ def test_each_text_is_parsed_once(spark, sf001):
         return sum(line.count("from_json(") for line in plan_of(df).splitlines() if "FileScan" not in line)
 
     frames, messages = (jobs.table(spark, sf001, name) for name in ("feed_frames", "trade_messages"))
-    for df in (ingest.filter_trade_events(frames), ingest.frames_to_messages(frames), ingest.feed_health_by_hour(frames)):
+    for df in (ingest.filter_trade_events(frames), ingest.frames_to_messages(frames), ingest.drop_non_json(frames),
+               ingest.parse_envelopes(ingest.decode_messages(messages))):
         assert parses(df) == 1
-    # once to check that the text is one JSON value, once for its fields
-    assert parses(ingest.parse_envelopes(ingest.decode_messages(messages))) == 2
+    # the second parse is only for frames that are not objects
+    assert parses(ingest.feed_health_by_hour(frames)) == 2
+    # the whole way from messages to the summary, cleaning included
+    assert parses(jobs.messages_to_symbol_summary(spark, sf001)) <= 2
 
 
 def test_single_partition_exchanges_only_carry_pre_aggregated_rows(spark, sf0001):

@@ -1,15 +1,14 @@
-"""Strict JSON validation of text columns.
+"""Strict reading of JSON text columns.
 
-A frame counts as JSON when it is exactly one complete JSON value with optional
+A text counts as JSON when it is exactly one complete JSON value with optional
 surrounding white space, as a standard JSON decoder reads it: objects, arrays,
 strings, numbers, ``true``, ``false``, ``null``, and the bare numbers ``NaN``,
 ``Infinity`` and ``-Infinity``. Single quotes, truncation and trailing text fail.
+If an object repeats a key, its last value counts.
 
 Spark's parser stops after the first value, so the text is wrapped in brackets
-with a marker after it and parsed as an array: a valid frame gives exactly two
-elements, the marker last, and trailing text breaks that. Objects with a repeated key count as JSON, the last
-value winning, when ``spark.sql.variant.allowDuplicateKeys`` is true (as
-``session.local_session`` sets it); otherwise Spark rejects them.
+with a marker after it and parsed as an array: a valid text gives exactly two
+elements, the marker last, and trailing text breaks that.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_MARKER = "end of frame"
+_MARKER = "end of text"
 _STRICT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
@@ -32,22 +32,19 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _parsed(text: Column) -> Column:
-    """An array of the text's value and the marker, if the text is one complete value."""
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))
-    return F.when(~text.rlike(r"^\s*[+-]INF\s*$"), F.from_json(wrapped, "array<variant>", _STRICT))
+def json_object(text: Column | str, fields: T.StructType) -> Column:
+    """The given fields of a text that is one JSON object, as a struct; NULL for any other text.
 
-
-def json_document(text: Column | str) -> Column:
-    """The parsed JSON value as a VARIANT, or NULL when the text is not one JSON value."""
-
-    def value(parts: Column) -> Column:
-        marked = F.try_variant_get(F.try_element_at(parts, F.lit(2)), "$", "string") == _MARKER
-        return F.when((F.size(parts) == 2) & marked, F.get(parts, F.lit(0)))
-
-    return once(_parsed(_col(text)), value)
+    A field that is missing or has another type than declared is NULL in it. The
+    struct has one more field, for internal use.
+    """
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(f',{{"{_MARKER}":true}}]'))
+    parts = F.from_json(wrapped, T.ArrayType(T.StructType([*fields.fields, T.StructField(_MARKER, T.BooleanType())])), _STRICT)
+    return once(parts, lambda p: F.when((F.size(p) == 2) & F.get(p, F.lit(1))[_MARKER], F.get(p, F.lit(0))))
 
 
 def is_json_text(text: Column | str) -> Column:
     """True when the text is one complete JSON value; false otherwise, NULL text included."""
-    return json_document(text).isNotNull()
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(f',"{_MARKER}"]'))
+    parts = F.when(~_col(text).rlike(r"^\s*[+-]?INF\s*$"), F.from_json(wrapped, "array<string>", _STRICT))
+    return F.coalesce(once(parts, lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1)) == _MARKER)), F.lit(False))

@@ -41,6 +41,17 @@ def drop_malformed(trades: DataFrame) -> DataFrame:
     return trades.where(F.col("trade_id").isNotNull() & F.col("price").isNotNull())
 
 
+def well_formed_trades(bronze: DataFrame) -> DataFrame:
+    """Raw rows to typed trades that have an id and a price.
+
+    Rows without trades give one NULL trade here, which is dropped again. For a
+    plain ``explode``, Spark adds filters on ``data``, and over messages that are
+    parsed in the same plan each of them would parse the text once more.
+    """
+    trades = bronze.select("kafka_ts", "ingested_at", F.explode_outer("data").alias("trade"))
+    return drop_malformed(conform_trades(trades))
+
+
 def stamp_trades(trades: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Add ``event_date`` (UTC date of ``event_ts``) and ``silver_processed_at``."""
     return trades.withColumns(
@@ -50,7 +61,7 @@ def stamp_trades(trades: DataFrame, now: dt.datetime | None = None) -> DataFrame
 
 def clean_trades(bronze: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Raw rows to stamped, well-formed trades: explode, conform, drop malformed, stamp."""
-    return stamp_trades(drop_malformed(conform_trades(explode_trades(bronze))), now)
+    return stamp_trades(well_formed_trades(bronze), now)
 
 
 def dedupe_latest(

@@ -152,6 +152,21 @@ def table_history(commits: DataFrame, depth: Mapping[str, int] = HISTORY_DEPTH)
     )
 
 
+def write_counts(tables: Mapping[str, DataFrame], history: DataFrame) -> DataFrame:
+    """Per named table: the rows it holds, the rows its writes added, its commits, and their distinct versions.
+
+    Rows that an upsert replaced were not added. A table without commits has
+    zeros.
+    """
+    metric = lambda name: F.get_json_object("operation_metrics", f"$.{name}").cast("bigint")
+    commits = history.groupBy("table_name").agg(
+        F.coalesce(F.sum(F.coalesce(metric("numTargetRowsInserted"), metric("numOutputRows"))), F.lit(0)).alias("rows_added"),
+        F.count(F.lit(1)).alias("commits"),
+        F.count_distinct("version").alias("versions"),
+    )
+    return table_row_counts(tables).join(commits, "table_name", "left").fillna(0, ["rows_added", "commits", "versions"])
+
+
 def late_trade_arrivals(trades: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Trades whose broker time is more than ``delay_seconds`` after their event time."""
     delay = (F.unix_micros("kafka_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)

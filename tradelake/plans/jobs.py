@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.operators import clean, ingest, marts, metrics, quality, reports
 from tradelake.plans import gold as gold_plan
 from tradelake.plans import marts as mart_plan
+from tradelake.plans import pipeline
 from tradelake.session import scratch_path, scratch_root
 from tradelake.sources import tables
 from tradelake.streaming.bronze import bronze_stream
@@ -397,3 +398,9 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     bronze = read_bronze_stream(spark, folder, file_glob="bronze_trades.parquet")
     run_to_end(silver_stream(bronze, out, checkpoint, trigger=None))
     return read_silver(spark, out)
+
+
+def feed_to_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole system over the socket frames, all tables starting empty: rows and commits of every stored table."""
+    frames = read_table_stream(spark, folder, table(spark, folder, "feed_frames").schema, file_glob="feed_frames.parquet")
+    return pipeline.feed_to_marts(frames, scratch_path(spark, "feed"))
