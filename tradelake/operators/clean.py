@@ -20,8 +20,8 @@ def explode_trades(bronze: DataFrame) -> DataFrame:
     return bronze.select("kafka_ts", "ingested_at", F.explode("data").alias("trade"))
 
 
-def conform_trades(exploded: DataFrame) -> DataFrame:
-    """Flatten to typed columns and read the wire timestamp as ``event_ts`` (NULL when unparsable)."""
+def conform_trades(exploded: DataFrame, *more: str) -> DataFrame:
+    """Flatten to typed columns and read the wire timestamp as ``event_ts`` (NULL when unparsable); ``more`` names columns to keep."""
     t = F.col("trade")
     return exploded.select(
         t.getField("trade_id").alias("trade_id"),
@@ -33,6 +33,7 @@ def conform_trades(exploded: DataFrame) -> DataFrame:
         parse_wire_timestamp(t.getField("timestamp")).alias("event_ts"),
         "kafka_ts",
         "ingested_at",
+        *more,
     )
 
 

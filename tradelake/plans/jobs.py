@@ -13,12 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import clean, ingest, marts, metrics, quality, reports
+from tradelake.operators import clean, ingest, marts, metrics, prices, quality, repairs, reports, versions
 from tradelake.plans import gold as gold_plan
 from tradelake.plans import marts as mart_plan
 from tradelake.plans import pipeline
 from tradelake.session import scratch_path, scratch_root
 from tradelake.sources import tables
+from tradelake.streaming.alerts import alert_stream, read_alerts
 from tradelake.streaming.bronze import bronze_stream
 from tradelake.streaming.silver import read_bronze_stream, read_silver, silver_stream, start_silver
 from tradelake.streaming.sources import publish_messages, read_messages, read_table_stream, run_to_end
@@ -186,6 +187,44 @@ def top_trades(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.top_trades(_silver(spark, folder))
 
 
+def trade_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles of the cleaned trades per symbol for each minute, hour and day."""
+    return prices.trade_candles(_silver(spark, folder))
+
+
+def symbol_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of hourly returns of every two symbols."""
+    return prices.symbol_correlations(_silver(spark, folder))
+
+
+def price_after_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price change in the minute, hour and day after buys and after sells."""
+    return prices.price_after_trades(_silver(spark, folder))
+
+
+def symbol_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's deepest fall from an earlier price."""
+    return prices.symbol_drawdowns(_silver(spark, folder))
+
+
+def daily_revenue_in_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per coin and day, converted to USD."""
+    return prices.daily_revenue_in_usd(_silver(spark, folder))
+
+
+# ---- versions ---------------------------------------------------------------
+
+
+def trade_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each trade, raw and cleaned, with its period."""
+    return versions.trade_revisions(clean.well_formed_trades(_bronze(spark, folder)), _silver(spark, folder))
+
+
+def silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades on which the raw and the cleaned table disagree."""
+    return versions.silver_reconciliation(dedupe_latest_trades(spark, folder), _silver(spark, folder))
+
+
 # ---- staging and marts ------------------------------------------------------
 
 
@@ -303,6 +342,11 @@ def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repeated_messages(table(spark, folder, "trade_messages"))
 
 
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types that the raw messages really hold."""
+    return repairs.schema_drift_report(_bronze(spark, folder))
+
+
 # ---- data tests -------------------------------------------------------------
 
 
@@ -369,6 +413,27 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     return gold_plan.build_gold(_silver(spark, folder), base, history=f"{base}/_commits")
 
 
+def recover_dropped_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades that plain parsing of the raw texts lost, merged into the cleaned table after all others."""
+    found = _write_and_read(repairs.recovered_trades(_bronze(spark, folder)), "recovered")
+    _write_and_read(clean.upsert(upsert_trades(spark, folder), clean.stamp_trades(found)), "silver_recovered")
+    return found
+
+
+def quarantine_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned trades in standard spelling with the reasons to set them aside; aggregates and marts of the accepted ones are stored."""
+    return mart_plan.build_from_accepted(_silver(spark, folder), scratch_path(spark, "accepted"))
+
+
+def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the raw trades into the cleaned table and bring the stored revenue per minute up to date."""
+    before = _silver(spark, folder)
+    revenue = _write_and_read(metrics.revenue_per_minute(before), "revenue_per_minute")
+    arrivals = _write_and_read(dedupe_latest_trades(spark, folder), "arrivals")
+    merged = _write_and_read(clean.upsert(before, arrivals), "silver_merged")
+    return gold_plan.refresh_revenue(before, arrivals, merged, revenue, scratch_path(spark, "revenue_refreshed"))
+
+
 def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the aggregate tables, then views and marts, and return the data-test report."""
     base = scratch_path(spark, "warehouse")
@@ -404,3 +469,10 @@ def feed_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The whole system over the socket frames, all tables starting empty: rows and commits of every stored table."""
     frames = read_table_stream(spark, folder, table(spark, folder, "feed_frames").schema, file_glob="feed_frames.parquet")
     return pipeline.feed_to_marts(frames, scratch_path(spark, "feed"))
+
+
+def price_move_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch the broker topic as a stream and return the final state of all alerts."""
+    out = scratch_path(spark, "alerts")
+    run_to_end(alert_stream(read_messages(spark, folder, fmt="parquet", file_glob="trade_messages.parquet"), out, f"{out}_checkpoint", trigger=None))
+    return read_alerts(spark, out)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import marts, quality
-from tradelake.sources.tables import materialize, record_commit
+from tradelake.operators.repairs import quarantine_reasons, standard_spelling
+from tradelake.plans.gold import build_gold
+from tradelake.sources.tables import materialize, overwrite_table, record_commit
 
 REPORT_SCHEMA = "table_name string, column_name string, rule string, failures bigint, passed boolean"
 
@@ -72,3 +74,24 @@ def mart_row_count_check(summary: DataFrame, raise_on_empty: bool = False) -> Da
     if raise_on_empty and not out.first().passed:
         raise DataTestFailure("symbol_summary is empty")
     return out
+
+
+def build_from_accepted(silver: DataFrame, base: str) -> DataFrame:
+    """Set trades aside that would fail the data tests, and build aggregates and marts from the rest.
+
+    Under ``base``, ``quarantine`` gets the trades set aside, as received, with
+    their ``reasons``; ``accepted`` the others in standard spelling; ``gold`` and
+    ``marts`` what is built from those, and ``quality_report`` the data tests'
+    results. Returns ``trade_id, symbol, side, reasons`` of every trade.
+    """
+    spark = silver.sparkSession
+    spelled = standard_spelling(silver.withColumn("_received", F.struct("symbol", "side"))).withColumn("reasons", quarantine_reasons())
+    aside = spelled.where(F.size("reasons") > 0).withColumns({"symbol": F.col("_received.symbol"), "side": F.col("_received.side")})
+    overwrite_table(aside.select(*silver.columns, "reasons"), f"{base}/quarantine")
+    overwrite_table(spelled.where(F.size("reasons") == 0).select(*silver.columns), f"{base}/accepted")
+    accepted = spark.read.schema(silver.schema).parquet(f"{base}/accepted")
+    history = f"{base}/_commits"
+    if not build_gold(accepted, f"{base}/gold", history=history).isEmpty():
+        revenue, metrics = (spark.read.parquet(f"{base}/gold/{name}") for name in ("revenue_per_minute", "symbol_metrics"))
+        overwrite_table(refresh_marts(accepted, revenue, metrics, f"{base}/marts", history=history), f"{base}/quality_report")
+    return spelled.select("trade_id", "symbol", "side", "reasons")
