@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import documents, saved
-from tradelake.llm.language import document_languages
+from tradelake.llm.language import document_languages, fit_language_model
 from tradelake.llm.quality import document_quality, fit_rules
 from tradelake.llm.toxicity import fit_toxicity_model, document_toxicity, train_nnpu, without_toxic
 
@@ -99,3 +99,9 @@ def test_rare_toxic_words_have_enough_evidence(spark):
     docs = spark.range(18000).selectExpr("id AS doc_id", "IF(id < 6000 AND id % 200 = 0, 'some plain words rarecurse', 'some plain words') AS text")
     model = fit_toxicity_model(docs, docs.where("doc_id < 6000"), 0.3)
     assert (model.place < len(model.weights) - 1).any()
+
+
+def test_language_training_with_clashing_columns(spark):
+    docs = documents(spark, [(i, "ein Satz" if i % 2 else "a sentence", "de" if i % 2 else "en") for i in range(20)])
+    model = fit_language_model(docs.selectExpr("*", "'x' AS id", "'y' AS n", "'z' AS part"), steps=2)
+    assert model.languages == ["de", "en"]

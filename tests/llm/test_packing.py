@@ -10,7 +10,7 @@ from tradelake.llm.packing import best_fit, pack_texts, packed
 from tradelake.llm.tokens import token_pieces, vocabulary_file
 
 TEXTS = ["One two  three.\n four", None, "", " leading", "trailing ", "don't stop's wide", "word " * 3000, "a\n\nb c", "Été 123 é",
-         "x" * 5000, "tab\t x", "one two"]
+         "x" * 5000, "tab\t x", "one two", "a <|endoftext|> b<|endoftext|><|endoftext|>", "<|endoftext|"]
 
 
 def test_ids_equal_the_reference_encoder_and_join_to_the_text(spark):

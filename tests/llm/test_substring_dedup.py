@@ -25,9 +25,9 @@ def test_equals_brute_force(spark):
     for i in range(150):
         parts = [p[rng.randrange(3) :] if rng.random() < 0.5 else p for p in rng.choices(passages, k=rng.randint(0, 3))]
         rows.append((i, " \n".join(" ".join([word() for _ in range(rng.randint(0, 30))] + p) for p in parts)))
-    rows += [(500, None), (501, ""), (502, "few words"), (503, "long " * 60_000), (None, " ".join(passages[5]))]
+    rows += [(500, None), (501, ""), (502, "few words"), (503, "long " * 60_000), (504, "\0 a\0b " * 30), (None, " ".join(passages[5]))]
     want = brute_force(rows)
-    got = without_repeated_words(documents(spark, rows + rows[:3], "starts"), ["doc_id"]).collect()
+    got = without_repeated_words(documents(spark, rows + rows[:3], "anchors"), ["doc_id"]).collect()
     assert len(got) == len(rows) + 3
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == want
     assert without_repeated_words(documents(spark, []), ["doc_id"]).count() == 0

@@ -113,14 +113,13 @@ def train(samples: list[bytes], labels: list[str], filters: int = 8, steps: int
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                        per_language: int = 800, sample_chars: int = 2000, **options) -> ByteNetwork:
     """Train on at most ``per_language`` texts of each language, ``sample_chars`` from a random place of each."""
-    order = F.xxhash64(F.lit(3), id_col)
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
-    ranked = known.select(F.col(id_col).alias("id"), F.row_number().over(Window.partitionBy(lang_col).orderBy(order, id_col)).alias("n"))
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("id IS NOT NULL AND lang IS NOT NULL")
+    order = F.xxhash64(F.lit(3), "id")
+    ranked = known.select("id", F.row_number().over(Window.partitionBy("lang").orderBy(order, "id")).alias("n"))
     picked = ranked.where(F.col("n") <= per_language).select("id").distinct()
-    spare = F.greatest(F.length(text_col) - sample_chars, F.lit(0)) + 1
-    part = F.substring(F.col(text_col), (F.pmod(F.xxhash64(F.lit(4), id_col), spare) + 1).cast("int"), F.lit(sample_chars))
-    rows = known.join(F.broadcast(picked), F.col(id_col) == F.col("id"), "left_semi").where(F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), part.alias("part")).toArrow().to_pydict()
+    spare = F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1
+    part = F.substring(F.col("text"), (F.pmod(F.xxhash64(F.lit(4), "id"), spare) + 1).cast("int"), F.lit(sample_chars))
+    rows = known.join(F.broadcast(picked), "id", "left_semi").where("text IS NOT NULL").select("lang", part.alias("part")).toArrow().to_pydict()
     pairs = sorted(zip(rows["lang"], rows["part"]))
     return train([t.encode() for _, t in pairs], [x for x, _ in pairs], **options)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.functions.json import once
 from tradelake.llm.tables import read
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+))"""
@@ -24,9 +25,10 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 #: Character classes of candidates, the first that fits counts: a pattern for the whole string, and the least entropy in bits.
 CLASSES = (("hex", r"^[0-9a-fA-F]+$", 3.0), ("letters", r"^[A-Za-z]+$", 4.1), ("mixed", r"^.+$", 3.7))
-#: Harmless strings: placeholders, identifiers in the 8-4-4-4-12 form, rulers, and words joined by marks.
-ALLOWED = (r"(?i)example|sample|placeholder|changeme|xxxx", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[^A-Za-z0-9]*$",
-           r"^[A-Za-z]?[a-z]+([-_/=+][A-Za-z]?[a-z]+)*$")
+#: Harmless strings: placeholders, identifiers in the 8-4-4-4-12 form, and rulers.
+ALLOWED = (r"(?i)example|sample|placeholder|changeme|xxxx", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[^A-Za-z0-9]*$")
+#: What words joined by single marks do not have, each lower case but for its first letter. Strings without any of it are harmless too.
+UNLIKE_WORDS = r"[^A-Za-z_/=+-]|^[-_/=+]|[-_/=+]$|[-_/=+]{2}|[A-Za-z][A-Z]|[A-Z](?![a-z])"
 
 
 def _spans(text: Column, pattern: str, kind: int) -> Column:
@@ -48,28 +50,32 @@ def peak_entropy(text: Column, window: int = 20) -> Column:
     """The largest Shannon entropy, in bits, of any ``window`` neighbouring characters of an ASCII string of at least that length.
 
     With n characters in the window and c of each kind, it is log2(n) - sum(c * log2(c)) / n.
+    The time this takes grows in proportion to the string's length.
     """
-    codes = F.transform(F.split(text, ""), lambda c: F.ascii(c))
     term = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(F.lit(0.0))
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
+    finish = lambda s: F.log2(F.lit(float(window))) - s["least"] / window
 
-    def changed(state: Column, code: Column, by: int) -> Column:
-        old = F.element_at(state["counts"], code + 1)
-        counts = F.transform(state["counts"], lambda c, i: F.when(i == code, c + by).otherwise(c))
-        return F.struct(counts.alias("counts"), (state["sum"] + term(old + by) - term(old)).alias("sum"), state["least"].alias("least"))
+    def step(state: Column, move: Column) -> Column:
+        """One character enters the window, and one leaves it, if it was full."""
+        counts, enters, leaves = state["counts"], move["enters"], move["leaves"]
+        more, less = F.get(counts, enters), F.get(counts, leaves)
+        change = term(more + 1) - term(more) + F.when(leaves.isNull(), F.lit(0.0)).otherwise(term(less - 1) - term(less))
+        total = state["sum"] + F.when(enters.eqNullSafe(leaves), F.lit(0.0)).otherwise(change)
+        counts = F.transform(counts, lambda c, i: c + (i == enters).cast("int") - i.eqNullSafe(leaves).cast("int"))
+        return F.struct(counts.alias("counts"), total.alias("sum"), F.when(move["full"], F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
 
-    def step(state: Column, i: Column) -> Column:
-        entered = changed(state, F.element_at(codes, i), 1)
-        left = F.when(i > window, changed(entered, F.element_at(codes, F.greatest(i - window, F.lit(1))), -1)).otherwise(entered)
-        return F.struct(left["counts"].alias("counts"), left["sum"].alias("sum"),
-                        F.when(i >= window, F.least(left["least"], left["sum"])).otherwise(left["least"]).alias("least"))
+    def moves(codes: Column) -> Column:
+        return F.transform(codes, lambda c, i: F.struct(
+            c.alias("enters"), F.get(codes, i - window).alias("leaves"), (i >= window - 1).alias("full")))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
+    codes = F.transform(F.split(text, ""), lambda c: F.ascii(c))
+    return once(codes, lambda c: F.aggregate(moves(c), start, step, finish))
 
 
 def _random_looking(text: Column) -> Column:
     least = F.coalesce(*[F.when(text.rlike(pattern), F.lit(bits)) for _, pattern, bits in CLASSES])
-    harmless = F.lit(False)
+    harmless = ~text.rlike(UNLIKE_WORDS)
     for pattern in ALLOWED:
         harmless = harmless | text.rlike(pattern)
     return F.when(harmless, F.lit(False)).otherwise(peak_entropy(text) >= least)

@@ -159,6 +159,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     The anchors are computed twice, which costs less than keeping them. What is
     grouped is stored before it is joined, so that Spark can split the joins of frequent passages.
     """
+    docs = docs.select(*ROW, "text")
     anchors = _anchors(docs)
     again = stored(anchors.groupBy("around").agg(F.count("*").alias("copies")).where("copies > 1").select("around"), "repeated-anchors")
     # a stretch that leaves its text gets a value of its own

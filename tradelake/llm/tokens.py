@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from tradelake.llm.tables import fields, map_batches
 
+#: The vocabulary's one special token. Its id follows those of all others, and it is recognised inside texts.
+SPECIAL = "<|endoftext|>"
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,6 +38,7 @@ class Encoder:
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.encoding = tiktoken.Encoding(
             "texts", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+        self.special = np.array([self.encoding.max_token_value + 1], "<u4").tobytes()
         self.seen: dict[str, bytes | None] = {}
         self.most = most
 
@@ -48,6 +51,9 @@ class Encoder:
         return ids
 
     def __call__(self, text: str) -> bytes:
+        return self.special.join([self.plain(part) for part in text.split(SPECIAL)])
+
+    def plain(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if not first or first[-1].isspace():
             return self.whole(text)

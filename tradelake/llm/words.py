@@ -101,6 +101,7 @@ def letters_table(fold_case: bool, marks: bool) -> np.ndarray:
     character that is neither letter nor digit.
     """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255  # a byte that no text has, as 0 stands for blanks
     if fold_case:
         table[65:91] += 32
     if not marks:
