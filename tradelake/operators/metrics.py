@@ -187,19 +187,26 @@ def price_outliers(
     task. Trades with no reference (no earlier volume) or a zero reference are
     not listed; a NaN price always is, and never enters a reference.
     """
-    rollup = minute_rollup(trades.where(~F.isnan(notional()))).select("symbol", "minute", "notional_volume", "total_qty")
+    minutes = trades.groupBy("symbol", utc_minute("event_ts").alias("minute")).agg(
+        F.min("price").alias("_low"), F.max("price").alias("_high"), F.count_if(F.isnan("price")).alias("_nan"),
+        *[F.sum(F.when(~F.isnan(notional()), value)).alias(name) for name, value in (("notional_volume", notional()), ("total_qty", F.col("qty")))])
+    known = minutes.where(F.col("symbol").isNotNull() & F.col("minute").isNotNull())
     ahead = F.explode(F.sequence(F.lit(1), F.lit(lookback_minutes))).alias("_ahead")
     history = (
-        rollup.where(F.col("symbol").isNotNull() & F.col("minute").isNotNull())
-        .select("*", ahead)
+        known.select("symbol", "minute", "notional_volume", "total_qty", ahead)
         .withColumn("minute", F.col("minute") + F.make_interval(mins=F.col("_ahead")))
         .groupBy("symbol", "minute")
         .agg(safe_divide(F.sum("notional_volume"), F.sum("total_qty")).alias("reference_vwap"))
     )
+    off = lambda price: safe_divide(F.col(price), F.col("reference_vwap")) - 1
+    # A minute whose lowest and highest prices are near the reference has no outlier; the trades of the few others are read again.
+    outlying = (F.col("_nan") > 0) | (F.abs(off("_low")) > threshold) | (F.abs(off("_high")) > threshold)
+    suspect = known.join(history, ["symbol", "minute"], "left").where(outlying).select("symbol", "minute", "reference_vwap")
     priced = trades.select("trade_id", "symbol", "event_ts", "price", utc_minute("event_ts").alias("minute"))
-    deviation = safe_divide(F.col("price"), F.col("reference_vwap")) - 1
+    apart = priced.where(F.isnan("price") & (F.col("symbol").isNull() | F.col("minute").isNull()))
     return (
-        priced.join(history, ["symbol", "minute"], "left")
-        .select("trade_id", "symbol", "event_ts", "price", "reference_vwap", deviation.alias("deviation"))
+        priced.join(suspect, ["symbol", "minute"])
+        .unionByName(apart.withColumn("reference_vwap", F.lit(None).cast("double")))
+        .select("trade_id", "symbol", "event_ts", "price", "reference_vwap", off("price").alias("deviation"))
         .where(F.isnan("price") | (F.abs(F.col("deviation")) > threshold))
     )

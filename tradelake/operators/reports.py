@@ -147,6 +147,7 @@ def table_history(commits: DataFrame, depth: Mapping[str, int] = HISTORY_DEPTH)
     return (
         commits.where(F.col("table_name").isin(*depth))
         .withColumn("_n", F.row_number().over(window))
+        .where(F.col("_n") <= max(depth.values()))  # a plain number, which Spark applies before the shuffle as well
         .where(F.col("_n") <= F.element_at(limit, F.col("table_name")))
         .select("table_name", "version", F.col("commit_ts").alias("timestamp"), "operation")
     )
@@ -228,11 +229,15 @@ def repeated_messages(messages: DataFrame) -> DataFrame:
     One row per repeated payload: its text, the number of copies, and the
     first and last broker time. Copies are harmless to the cleaned table,
     which keeps one row per trade, but a rising count points at a producer
-    replaying its feed. Partial counts are merged before the shuffle, so one
-    payload repeated very often costs no more than a rare one.
+    replaying its feed. Messages are counted by a hash of their bytes first, so
+    that only payloads which may have a copy are compared and shuffled whole.
     """
+    key = F.xxhash64("value")
+    repeated = messages.groupBy(key.alias("_hash")).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select("_hash")
     return (
-        messages.groupBy("value")
+        messages.withColumn("_hash", key)
+        .join(repeated, "_hash", "left_semi")
+        .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("timestamp").alias("first_seen"),
