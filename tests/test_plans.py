@@ -69,7 +69,8 @@ def test_single_partition_exchanges_only_carry_pre_aggregated_rows(spark, sf0001
     from tradelake.__main__ import job_names
 
     writers = {"bronze_ingest", "silver_upsert", "gold_build", "mart_refresh",
-               "overwrite_table", "upsert_trades", "messages_to_silver_backfill"}
+               "overwrite_table", "upsert_trades", "messages_to_silver_backfill", "feed_to_marts", "price_move_alerts",
+               "gold_incremental_refresh", "recover_dropped_trades", "quarantine_trades"}
     for name in job_names():
         if name in writers:
             continue
