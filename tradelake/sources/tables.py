@@ -45,19 +45,29 @@ def _reads_from(df: DataFrame, path: str) -> bool:
     return any(f == target or f.startswith(target.rstrip("/") + "/") for f in files)
 
 
+def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
+    try:
+        spark.read.format(fmt).load(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Replace a table's rows and schema with ``df``.
 
-    The new rows are first computed and written in full to the shared scratch
-    folder, and only then copied over the old ones. So a run that breaks off
-    leaves the old table as it was. A plan that reads the folder it overwrites
-    is refused.
+    If there is a table already, the new rows are first computed and written in
+    full to the shared scratch folder, and only then copied over the old ones. So
+    a run that breaks off leaves the old table as it was. A plan that reads the
+    folder it overwrites is refused.
     """
     if _reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path} while the same plan reads it; write elsewhere")
-    complete = scratch_path(df.sparkSession, "complete")
-    df.write.parquet(complete)
-    writer = df.sparkSession.read.schema(df.schema).parquet(complete).write.mode("overwrite").format(fmt)
+    if _exists(df.sparkSession, path, fmt):
+        complete = scratch_path(df.sparkSession, "complete")
+        df.write.parquet(complete)
+        df = df.sparkSession.read.schema(df.schema).parquet(complete)
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
