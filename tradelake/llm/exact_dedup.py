@@ -79,7 +79,9 @@ def _collisions(docs: DataFrame, prints: DataFrame, id_col: str, text_col: str,
     """
     groups = prints.groupBy("fingerprint", "n_bytes").agg(
         F.max(F.struct(F.col(id_col).alias("id"), F.col("text_sha256"))).alias("kept"), F.count("*").alias("rows"))
-    shared = prints.join(groups.where("rows > 1"), ["fingerprint", "n_bytes"]).select(
+    # stored, so that Spark can split the rows of a large group in the join
+    groups = stored(groups.where("rows > 1"), "fingerprint-groups")
+    shared = prints.join(groups, ["fingerprint", "n_bytes"]).select(
         F.col(id_col).alias("id"), "text_sha256", F.col("kept").alias("kept"))
     shared = stored(shared.distinct(), "shared-fingerprints")
     side = sized(shared, broadcast_rows)
@@ -117,8 +119,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         id_col, "fingerprint", "n_bytes", "text_sha256", F.coalesce("other", F.lit("")).alias("variant"))
     key = ["fingerprint", "n_bytes", "variant"]
     groups = named.groupBy(*key).agg(F.max(id_col).alias("keep_id"), F.count("*").alias("group_size"))
-    return named.join(groups, key).select(
-        id_col, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    groups = stored(groups.where("group_size > 1"), "duplicate-groups")
+    keep_id = F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id"))
+    return named.join(groups, key, "left").select(
+        id_col, keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        F.col(id_col).eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
 
 def exact_duplicate_groups(spark, folder: str) -> DataFrame:

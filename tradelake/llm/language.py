@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.llm.tables import fields, fold, map_batches, read
+from tradelake.llm.tables import fields, fold, map_batches, read, thinned
 from tradelake.llm.words import texts
 
 UNDETERMINED = "und"
@@ -115,7 +115,10 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Train on at most ``per_language`` texts of each language, ``sample_chars`` from a random place of each."""
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("id IS NOT NULL AND lang IS NOT NULL")
     order = F.xxhash64(F.lit(3), "id")
-    ranked = known.select("id", F.row_number().over(Window.partitionBy("lang").orderBy(order, "id")).alias("n"))
+    # one row per language, each of which is a class of the model
+    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    likely = known.select("id", "lang").join(F.broadcast(sizes), "lang").where(thinned(order, F.col("rows"), per_language))
+    ranked = likely.select("id", F.row_number().over(Window.partitionBy("lang").orderBy(order, "id")).alias("n"))
     picked = ranked.where(F.col("n") <= per_language).select("id").distinct()
     spare = F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1
     part = F.substring(F.col("text"), (F.pmod(F.xxhash64(F.lit(4), "id"), spare) + 1).cast("int"), F.lit(sample_chars))

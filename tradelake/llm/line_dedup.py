@@ -76,8 +76,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     without_an_end = total - F.greatest(F.element_at("words", 1), F.element_at("words", -1))
     height, found = 1, None
     while True:
-        first = suffixes.groupBy("rank").agg(F.min(place).alias("first"))
-        later = suffixes.where(total >= min_words).join(first, "rank").where(place > F.col("first")).select(*ROW, F.explode("numbers").alias("no"))
+        enough = suffixes.where(total >= min_words)
+        # stored, so that Spark can split the rows of a very common run in the join
+        first = stored(enough.groupBy("rank").agg(F.min(place).alias("first")), "first-places")
+        later = enough.join(first, "rank").where(place > F.col("first")).select(*ROW, F.explode("numbers").alias("no"))
         found = later if found is None else found.union(later)
         if height >= min_words:
             return found.groupBy(*ROW).agg(F.collect_set("no").alias("lines"))

@@ -127,9 +127,11 @@ def near_duplicates(docs: DataFrame, keep: list[str], id_col: str = "doc_id", te
     prints = stored(simhashes(docs, keep, text_col, shingle_words), "simhashes")
     reached = components(fingerprint_links(prints, most_bits)).withColumnRenamed("node", "fingerprint")
     first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
-    rooted = first.join(reached, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    named = rooted.join(rooted.groupBy("component").agg(F.min("first").alias("component_id")), "component")
-    return prints.join(named.select("fingerprint", "component", "component_id"), "fingerprint").select(
+    # stored, so that Spark can split a large component in the join
+    ids = stored(reached.join(first, "fingerprint").groupBy("component").agg(F.min("first").alias("component_id")), "component-ids")
+    named = first.join(reached.join(ids, "component"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), F.coalesce("component_id", "first").alias("component_id"))
+    return prints.join(named, "fingerprint").select(
         *keep, "fingerprint", "component", "component_id")
 
 
@@ -149,7 +151,10 @@ def one_of_each_group(spark, docs: DataFrame, folder: str) -> DataFrame:
     per_row = found.groupBy("doc_id", "_key", "component", "component_id").agg(F.count("*").alias("copies"))
     names = F.col("doc_id").eqNullSafe(F.col("component_id"))
     best = per_row.where(names).groupBy("component").agg(F.min("_key").alias("best"))
-    judged = per_row.join(best, "component").withColumn("stays", names & (F.col("_key") == F.col("best")))
+    # only rows that name their component need to meet the best of them; the others are spread
+    meets = F.when(names, F.lit(0)).otherwise(F.xxhash64("doc_id", "_key"))
+    judged = per_row.withColumn("meets", meets).join(best.withColumn("meets", F.lit(0).cast("long")), ["component", "meets"], "left")
+    judged = judged.withColumn("stays", names & (F.col("_key") == F.col("best")))
     judged = stored(judged.where("not stays or copies > 1").select("doc_id", "_key", "stays"), "near-duplicates")
     gone, repeated = sized(judged), judged.where("stays")
     kept = keyed.join(gone, same_row(keyed, gone), "left_anti")

@@ -49,9 +49,20 @@ def fold(doc_id: str, folds: int = 4) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def thinned(order: Column, rows: Column, most: int) -> Column:
+    """Whether a row may be among the ``most`` of smallest hash ``order`` out of ``rows``.
+
+    About a tenth more than ``most`` rows pass, whatever ``rows`` is, so that few
+    have to meet in one task for the exact choice.
+    """
+    share = F.least(F.lit(1.0), F.lit(1.1 * most + 100) / F.greatest(rows, F.lit(1)))
+    return order.cast("double") <= share * 2.0**64 - 2.0**63
+
+
 def sampled_ids(df: DataFrame, id_col: str, most: int, seed: int = 17) -> DataFrame:
     """At most ``most`` rows, picked by a hash of the id, the same ones on every run."""
-    return df.orderBy(F.xxhash64(F.lit(seed), F.col(id_col)), F.col(id_col)).limit(most)
+    order = F.xxhash64(F.lit(seed), F.col(id_col))
+    return df.where(thinned(order, F.lit(df.count()), most)).orderBy(order, F.col(id_col)).limit(most)
 
 
 def text_key(text_col: str = "text") -> Column:
