@@ -95,7 +95,7 @@ def _collisions(docs: DataFrame, prints: DataFrame, id_col: str, text_col: str,
     is_kept = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("text_sha256") == F.col("kept.text_sha256"))
     kept = parts.where(is_kept).select(
         F.col("text_sha256").alias("of"), F.col("chunk.no").alias("no"), F.col("chunk.part").alias("kept_part"))
-    kept = kept.dropDuplicates(["of", "no"])
+    kept = stored(kept.dropDuplicates(["of", "no"]), "kept-chunks")
     both = parts.where(~is_kept).select(
         "id", "text_sha256", F.col("kept.text_sha256").alias("of"), F.col("chunk.no").alias("no"), F.col("chunk.part").alias("part"))
     return both.join(kept, ["of", "no"], "left").where(~F.col("part").eqNullSafe(F.col("kept_part"))).select(
