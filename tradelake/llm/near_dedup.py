@@ -127,11 +127,11 @@ def near_duplicates(docs: DataFrame, keep: list[str], id_col: str = "doc_id", te
     prints = stored(simhashes(docs, keep, text_col, shingle_words), "simhashes")
     reached = components(fingerprint_links(prints, most_bits)).withColumnRenamed("node", "fingerprint")
     first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
-    # stored, so that Spark can split a large component in the join
+    # both are stored, so that Spark can split a large component or group of copies in the join
     ids = stored(reached.join(first, "fingerprint").groupBy("component").agg(F.min("first").alias("component_id")), "component-ids")
     named = first.join(reached.join(ids, "component"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("component", "fingerprint").alias("component"), F.coalesce("component_id", "first").alias("component_id"))
-    return prints.join(named, "fingerprint").select(
+    return prints.join(stored(named, "fingerprint-components"), "fingerprint").select(
         *keep, "fingerprint", "component", "component_id")
 
 
