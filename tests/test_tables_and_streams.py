@@ -274,3 +274,13 @@ def test_default_triggers_run_and_stop(spark, sf001):
         query.stop()
     assert read_silver(spark, silver_out).count() == spark.read.parquet(out).select(F.explode("data")).where(
         "col.trade_id IS NOT NULL AND col.price IS NOT NULL").select("col.trade_id").distinct().count()
+
+
+def test_a_batch_delivered_again_writes_nothing(spark):
+    out = scratch_path(spark, "silver")
+    start_silver(spark.createDataFrame(silver_rows(1, 2), SILVER), out)
+    batch = spark.createDataFrame(silver_rows(2, 3), SILVER)
+    assert merge_trades(batch, out, f"{out}-merged/0") == (1, 1)
+    before = spark.read.parquet(out).inputFiles()
+    assert merge_trades(batch, out, f"{out}-merged/again") == (0, 2)
+    assert sorted(spark.read.parquet(out).inputFiles()) == sorted(before)
