@@ -216,6 +216,19 @@ def test_an_interrupted_merge_is_finished_from_what_was_staged(spark):
     assert sorted(r.trade_id for r in read_silver(spark, out).collect()) == [1, 2, 3]
 
 
+def test_trades_of_new_id_ranges_are_staged_once(spark):
+    import shutil
+
+    out, staged = scratch_path(spark, "silver"), scratch_path(spark, "staged")
+    start_silver(spark.createDataFrame(silver_rows(1, 2), SILVER), out, ids_per_range=10)
+    batch = spark.createDataFrame(silver_rows(2, 3, 11, 12), SILVER)
+    assert merge_trades(batch, out, staged, ids_per_range=10) == (3, 1)
+    assert sorted(r.trade_id for r in spark.read.parquet(f"{staged}/merged").collect()) == [1, 2, 3]
+    shutil.rmtree(f"{out.removeprefix('file:')}/id_range=1")  # as if the merge broke off before the new range was there
+    assert merge_trades(batch, out, staged, ids_per_range=10) == (3, 1)
+    assert sorted(r.trade_id for r in read_silver(spark, out).collect()) == [1, 2, 3, 11, 12]
+
+
 def test_merging_batches_equals_upserting_the_latest_of_all(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
